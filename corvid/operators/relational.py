@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-from pyspark.sql.window import Window
+from pyspark import StorageLevel
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
-from corvid.operators.sizing import join_small, materialize
+from corvid.operators.sizing import join_small
 
 # Largest number of group rows broadcast to the executors without a shuffle.
 BROADCAST_GROUP_LIMIT = 1_000_000
@@ -62,39 +62,49 @@ def positions_in_order(df: DataFrame, order: list[Column], groups: list[str] | N
                        pos: str = "pos", max_stat_rows: int = 200_000) -> DataFrame:
     """Add 1-based positions in a total order, restarting in each group.
 
-    The rows are range-partitioned and sorted once (a hot group is spread
-    over many tasks), each row gets its index within its sorted partition,
-    and a small per-partition and per-group count table (one row per
-    partition and group boundary, bounded and checked) turns local indexes
-    into positions. Rows come out in order, so a text sink keeps the order
-    across its part files.
+    The rows are range-partitioned and sorted once, so a hot group is
+    spread over many tasks instead of one. Each row takes its index within
+    its sorted partition; a count table with one row per partition and
+    group boundary (its size checked against ``max_stat_rows``) is summed
+    on the driver into offsets, which are broadcast back. Rows come out in
+    order, so a text sink keeps the order across its part files.
+
+    The sorted rows are persisted for the two passes; a lost block is
+    recomputed from the same range partitioning.
     """
     groups = groups or []
+    spark = df.sparkSession
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + order
     sorted_df = (df.orderBy(*sort_cols)
                  .withColumn("__pid", F.spark_partition_id())
                  .withColumn("__idx", F.monotonically_increasing_id()))
     sorted_df = sorted_df.withColumn(
         "__local", F.col("__idx") - F.shiftleft(F.col("__pid").cast("bigint"), 33))
-    sorted_df = materialize(sorted_df)
+    sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
     stats = (sorted_df.groupBy("__pid", *groups)
              .agg(F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__n")))
+    rows = stats.limit(max_stat_rows + 1).collect()
+    if len(rows) > max_stat_rows:
+        raise ValueError(f"more than {max_stat_rows} partition and group boundaries")
+
     # Rows of a group in earlier partitions come before this partition's rows.
-    # The table has one row per partition and group boundary; its size is
-    # checked before it is broadcast.
-    w = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = materialize(
-        stats.withColumn("__before", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-        .select(F.col("__pid").alias("__opid"),
-                *[F.col(g).alias(f"__group{i}") for i, g in enumerate(groups)],
-                "__first", "__before"))
-    n_stats = offsets.count()
-    if n_stats > max_stat_rows:
-        raise ValueError(f"too many partition and group boundaries: {n_stats}")
+    def sort_key(r):
+        return tuple((r[g] is not None, r[g]) for g in groups) + (r["__pid"],)
+
+    seen: dict[tuple, int] = {}
+    out_rows = []
+    for r in sorted(rows, key=sort_key):
+        g = tuple(r[x] for x in groups)
+        before = seen.get(g, 0)
+        out_rows.append((r["__pid"], *g, r["__first"], before))
+        seen[g] = before + r["__n"]
+    schema = StructType(
+        [StructField("__opid", IntegerType())]
+        + [StructField(f"__group{i}", stats.schema[g].dataType) for i, g in enumerate(groups)]
+        + [StructField("__first", LongType()), StructField("__before", LongType())])
+    offsets = spark.createDataFrame(out_rows, schema)
     cond = [sorted_df["__pid"] == offsets["__opid"]] + [
         sorted_df[g].eqNullSafe(offsets[f"__group{i}"]) for i, g in enumerate(groups)]
-    out = sorted_df.join(F.broadcast(offsets), cond, "inner").select(
+    return sorted_df.join(F.broadcast(offsets), cond, "inner").select(
         *[sorted_df[c] for c in df.columns],
         (offsets["__before"] + sorted_df["__local"] - offsets["__first"] + 1).alias(pos))
-    return out

@@ -2,9 +2,10 @@
 
 A side is broadcast only after its row count has been measured and found
 under a limit; above the limit the join falls back to a shuffled join,
-which adaptive execution can still split when a key is skewed. The measured
-side is checkpointed to the session's shared checkpoint folder first, so it
-is computed once and survives the loss of an executor.
+which adaptive execution can still split when a key is skewed. The
+measured side is first written as a Parquet table in the session's shared
+checkpoint folder, so it is computed once, its lineage is cut, and it
+survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.session import work_root
+from corvid.session import new_folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once to a new Parquet folder in the shared work folder and read it back."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
@@ -28,7 +30,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) ->
     ``(big, small)`` returning the join condition; column names of the two
     sides must differ when a condition is given.
     """
-    small = materialize(small)
+    small = materialize(small, "join_side")
     cond = on(big, small) if callable(on) else on
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), cond, how)
