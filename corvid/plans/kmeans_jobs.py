@@ -34,10 +34,18 @@ def read_points_with(spark: SparkSession, tables_dir: str, d: int) -> DataFrame:
     return K.parse_vectors(read_table(spark, tables_dir, "point_lines"), d)
 
 
+def centre_dimension(spark: SparkSession, tables_dir: str) -> int:
+    """Number of values on the centre line with the smallest id."""
+    centres = K.parse_vectors(read_table(spark, tables_dir, "centre_lines"), None)
+    first = centres.orderBy("id").select(F.size("vec")).first()
+    if first is None:
+        raise ValueError("no centre lines")
+    return int(first[0])
+
+
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, vec`` of every point line, checked against the centres' dimension."""
-    d = len(initial_centres(spark, tables_dir)[0][1])
-    return read_points_with(spark, tables_dir, d)
+    return read_points_with(spark, tables_dir, centre_dimension(spark, tables_dir))
 
 
 def _points_and_centres(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, K.Centres]:

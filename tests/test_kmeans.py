@@ -98,3 +98,11 @@ def test_repeated_centre_ids_fail(spark):
     cen = K.parse_vectors(lines(spark, [("/k/c", "0\t0,0"), ("/k/c", "0\t1,1")]), None)
     with pytest.raises(ValueError, match="distinct"):
         K.collect_centres(cen)
+
+
+def test_read_vectors_from_files(spark, tmp_path):
+    from corvid.sources.vectors import read_vectors
+    f = tmp_path / "points.data"
+    f.write_text("0\t1.5,-4.5388e+01\n1\t0,2\n")
+    got = sorted((r["id"], r["vec"]) for r in read_vectors(spark, str(f), 2).collect())
+    assert got == [(0, [1.5, -45.388]), (1, [0.0, 2.0])]
