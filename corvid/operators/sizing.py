@@ -2,10 +2,11 @@
 
 A side is broadcast only after its row count has been measured and found
 under a limit; above the limit the join falls back to a shuffled join,
-which adaptive execution can still split when a key is skewed. The
-measured side is first written as a Parquet table in the session's shared
-checkpoint folder, so it is computed once, its lineage is cut, and it
-survives the loss of an executor.
+which adaptive execution can still split when a key is skewed. A tiny side
+is collected with a row limit and broadcast from the driver; a larger one
+is first written as a Parquet table in the session's shared checkpoint
+folder, so it is computed once, its lineage is cut, and it survives the
+loss of an executor.
 """
 
 from __future__ import annotations
@@ -23,13 +24,29 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
+# Sides up to this many rows are collected once and broadcast from the driver.
+LOCAL_ROWS = 10_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int,
+               local_rows: int = LOCAL_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` if it has at most ``max_rows`` rows.
 
+    A side of at most ``local_rows`` rows (read with a limit, so a large
+    side is never pulled whole) becomes a local relation; a larger one is
+    written to the shared work folder and counted; above ``max_rows`` the
+    join shuffles both sides instead of broadcasting.
+
     ``on`` is a column name, a list of names, or a function of
     ``(big, small)`` returning the join condition; column names of the two
     sides must differ when a condition is given.
     """
+    spark = small.sparkSession
+    rows = small.limit(local_rows + 1).collect()
+    if len(rows) <= local_rows:
+        local = spark.createDataFrame(rows, small.schema)
+        cond = on(big, local) if callable(on) else on
+        return big.join(F.broadcast(local), cond, how)
     small = materialize(small, "join_side")
     cond = on(big, small) if callable(on) else on
     if small.count() <= max_rows:

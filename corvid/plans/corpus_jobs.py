@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from corvid.functions.text import base_name, is_hidden
 from corvid.operators import text as T
 from corvid.operators.relational import positions_in_order
-from corvid.operators.sizing import materialize
+from corvid.operators.sizing import join_small, materialize
 from corvid.session import new_folder
 from corvid.sinks.text import (
     index_line,
@@ -33,6 +33,10 @@ from corvid.sources.index_store import parse_index_lines, read_index
 from corvid.sources.tables import read_table
 
 
+# Folder listings up to this many entries are broadcast to line scans.
+LISTING_BROADCAST_ROWS = 2_000_000
+
+
 def listing_size(spark: SparkSession, tables_dir: str) -> int:
     """N as the TF-IDF job takes it: every distinct path of the folder listing."""
     files = read_table(spark, tables_dir, "corpus_files")
@@ -144,12 +148,16 @@ def frequency_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stored = read_index(spark, write_inverted_index(spark, tables_dir))
     ordered = sort_by_frequency(stored)
-    out = new_folder(spark, "frequency_sort")
-    write_lines(ordered, F.concat(F.col("term"), F.lit("\t"),
-                                  F.col("avg_freq").cast("float").cast("string")), out)
+    write_sorted_frequencies(ordered, new_folder(spark, "frequency_sort"))
     return ordered
 
 
+def write_sorted_frequencies(ordered: DataFrame, path: str) -> None:
+    """``term<TAB>avg`` lines of rows already in order; the average prints as a float."""
+    write_lines(ordered, F.concat(F.col("term"), F.lit("\t"),
+                                  F.col("avg_freq").cast("float").cast("string")), path)
+
+
 def frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct average: dense rank (largest first), term count, first term."""
     stats = T.term_stats(index_counts(spark, tables_dir))
@@ -287,7 +295,10 @@ def vocabulary_growth_by_landing_day(spark: SparkSession, tables_dir: str) -> Da
         "path", utc_day(F.col("landed_at")).alias("day"))
     lines = read_table(spark, tables_dir, "corpus_lines")
     lines = lines.where(~is_hidden(base_name("path")))
-    lines = lines.join(files, "path", "left").select("day", F.col("line").alias("text"))
+    # The listing is broadcast when its size allows, so a hot file's lines
+    # are not gathered into one join task.
+    lines = join_small(lines, files, "path", "left", LISTING_BROADCAST_ROWS).select(
+        "day", F.col("line").alias("text"))
     tokens = T.tokenize_whitespace_comma(lines, doc="day")
     # NULL days sort first: order by (day is not null, day).
     first = tokens.groupBy("term").agg(
