@@ -52,3 +52,17 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int,
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), cond, how)
     return big.join(small, cond, how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the session has cores.
+
+    A few large row groups are read by a few tasks; for the text jobs the
+    tokenising after the scan is the expensive step, so such an input is
+    dealt round-robin over all cores first. An input that already has at
+    least one partition per core, as any large input does, is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

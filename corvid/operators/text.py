@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from corvid.functions.format import half_up_hundredths, hundredths_to_double
-from corvid.functions.text import index_split, index_split_with_empty, whitespace_split
+from corvid.functions.text import index_split, whitespace_split
 
 
 def tokenize_whitespace(corpus: DataFrame, doc: str = "doc", text: str = "text") -> DataFrame:
@@ -31,7 +31,16 @@ def tokenize_whitespace_comma(corpus: DataFrame, keep_empty: bool = False,
     separator gives one before its tokens).
     """
     if keep_empty:
-        return corpus.select(F.col(doc), F.explode(index_split_with_empty(F.col(text))).alias("term"))
+        # One split per line: Java keeps the leading empty element when the
+        # line is empty or holds a token after its leading separators, and
+        # drops every trailing one.
+        parts = corpus.select(F.col(doc), F.col(text).alias("__text"),
+                              index_split(F.col(text)).alias("__parts"))
+        exploded = parts.select(doc, "__text", "__parts",
+                                F.posexplode("__parts").alias("__pos", "term"))
+        keep = (F.col("term") != "") | ((F.col("__pos") == 0) & (
+            (F.col("__text") == "") | (F.get(F.col("__parts"), 1) != "")))
+        return exploded.where(keep).select(doc, "term")
     return (corpus.select(F.col(doc), F.explode(index_split(F.col(text))).alias("term"))
             .where(F.col("term") != ""))
 

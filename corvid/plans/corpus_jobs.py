@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from corvid.functions.text import base_name, is_hidden
 from corvid.operators import text as T
 from corvid.operators.relational import positions_in_order
-from corvid.operators.sizing import join_small, materialize
+from corvid.operators.sizing import join_small, materialize, spread
 from corvid.session import new_folder
 from corvid.sinks.text import (
     index_line,
@@ -235,7 +235,7 @@ def common_terms_by_df(spark: SparkSession, tables_dir: str, share: float = 0.5)
 
 def tfidf_documents_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF with each ``source`` value (NULL included) as one document."""
-    docs = read_table(spark, tables_dir, "documents").select("source", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("source", "text"))
     n = docs.select("source").distinct().count()
     counts = T.term_doc_counts(T.tokenize_whitespace(docs, doc="source"), doc="source")
     return T.tfidf(counts, n, doc="source")
@@ -243,7 +243,7 @@ def tfidf_documents_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def inverted_index_shared_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inverted index with each documents row as a document named by ``doc_id``."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     tokens = T.tokenize_whitespace_comma(docs, doc="doc_id")
     return T.inverted_index(T.term_doc_counts(tokens, doc="doc_id"), doc="doc_id")
 

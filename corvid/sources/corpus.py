@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import base_name, is_hidden
+from corvid.operators.sizing import spread
 from corvid.sources.tables import read_table
 
 
@@ -28,8 +29,9 @@ def corpus_from_lines(lines: DataFrame, path: str = "path", line: str = "line",
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, keep_path: bool = False) -> DataFrame:
-    """The corpus of the ``corpus_lines`` table in ``tables_dir``."""
-    return corpus_from_lines(read_table(spark, tables_dir, "corpus_lines"), keep_path=keep_path)
+    """The corpus of the ``corpus_lines`` table in ``tables_dir``, spread over all cores."""
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    return spread(corpus_from_lines(lines, keep_path=keep_path))
 
 
 def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
