@@ -31,6 +31,8 @@ from corvid.functions.fields import INT_PATTERN
 
 # Largest number of centres held on the driver and shipped with the distance kernel.
 MAX_CENTRES = 4096
+# Largest point-by-centre distance matrix built at once by the kernel.
+KERNEL_CELLS = 4_000_000
 # A coordinate as Java's Double.parseDouble reads a decimal or exponent number.
 NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 VECTOR_PATTERN = f"^{NUMBER}(,{NUMBER})*$"
@@ -119,12 +121,21 @@ def nearest(x: np.ndarray, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first of equal distances wins, and centres are sorted by id, so exact
     ties go to the lowest id.
     """
-    acc = np.zeros((x.shape[0], coords.shape[0]))
-    for i in range(coords.shape[1]):
-        diff = x[:, i:i + 1] - coords[None, :, i]
-        acc += diff * diff
-    j = acc.argmin(axis=1) if coords.shape[0] else np.zeros(x.shape[0], dtype=np.int64)
-    return j, acc[np.arange(x.shape[0]), j]
+    n, k = x.shape[0], coords.shape[0]
+    j = np.zeros(n, dtype=np.int64)
+    d2 = np.zeros(n)
+    # Rows are taken in chunks so the chunk-by-k distance matrix stays small.
+    step = max(1, KERNEL_CELLS // max(k, 1))
+    for lo in range(0, n, step):
+        xs = x[lo:lo + step]
+        acc = np.zeros((xs.shape[0], k))
+        for i in range(coords.shape[1]):
+            diff = xs[:, i:i + 1] - coords[None, :, i]
+            acc += diff * diff
+        jj = acc.argmin(axis=1)
+        j[lo:lo + step] = jj
+        d2[lo:lo + step] = acc[np.arange(xs.shape[0]), jj]
+    return j, d2
 
 
 def _stack(values: pd.Series, d: int) -> np.ndarray:
@@ -169,8 +180,8 @@ def round_sums(points: DataFrame, centres: Centres, vec: str = "vec") -> dict[in
             j, d2 = nearest(x, coords)
             n = np.bincount(j, minlength=k)
             cost = np.bincount(j, weights=d2, minlength=k)
-            sums = np.zeros((k, d))
-            np.add.at(sums, j, x)
+            sums = np.stack([np.bincount(j, weights=x[:, i], minlength=k) for i in range(d)],
+                            axis=1)
             hit = n > 0
             yield pd.DataFrame({"centre_id": ids[hit], "n": n[hit], "cost": cost[hit],
                                 "sums": list(sums[hit])})

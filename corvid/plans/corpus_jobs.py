@@ -209,6 +209,23 @@ def tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores
 
 
+def tfidf_from_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF over index terms, scored straight from the stored index lines.
+
+    A corpus indexed once can be scored without tokenising it again: a
+    posting gives tf, the posting count is df, and N is the folder
+    listing. Terms are the index's (whitespace and commas, the empty term
+    included). No shuffle: each index line expands into its own rows.
+    """
+    n = listing_size(spark, tables_dir)
+    stored = read_index(spark, write_inverted_index(spark, tables_dir))
+    flat = stored.select("term", F.size("postings").alias("df"),
+                         F.explode("postings").alias("p"))
+    idf = T.idf_value(F.col("df"), n)
+    return flat.select(F.col("p.doc").alias("doc"), "term", F.col("p.tf").alias("tf"),
+                       idf.alias("idf"), (F.col("p.tf") * idf).alias("tfidf"))
+
+
 def tfidf_legacy_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF in the old text form ``doc, term, tf-idf<TAB>``, written and read back."""
     scores = tfidf_scores(spark, tables_dir)

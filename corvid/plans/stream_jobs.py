@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corvid.plans.kmeans_jobs import run_kmeans
+from corvid.plans.kmeans_jobs import read_centres_folder, run_kmeans, write_centres
 from corvid.session import new_folder
 from corvid.streaming import jobs as S
 
@@ -59,9 +59,11 @@ def streaming_top_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kmeans_new_points_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train once, then score the point table read as a stream against the stored centres."""
-    centres = run_kmeans(spark, tables_dir).centres
+    """Train once and store the final centres, then score the point table read as a
+    stream against the centres loaded once from that folder."""
     base = new_folder(spark, "point_scoring")
+    write_centres(spark, run_kmeans(spark, tables_dir), f"{base}/centres")
+    centres = read_centres_folder(spark, f"{base}/centres")
     S.run_point_scoring(S.stream_table(spark, tables_dir, "point_lines"), centres,
                         f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select("id", "centre_id", "dist2")

@@ -89,3 +89,10 @@ def test_balance_stream_equals_batch(spark, tables_dir):
     got = {r[0]: r[1] for r in stream_jobs.streaming_nation_balance(spark, tables_dir).collect()}
     exp = {r[0]: r[1] for r in R.nation_balances(spark, tables_dir).collect()}
     assert got == exp
+
+
+def test_point_scoring_stream_equals_final_assignments(spark, tables_dir):
+    from corvid.plans import kmeans_jobs, stream_jobs
+    got = sorted(tuple(r) for r in stream_jobs.kmeans_new_points_scoring(spark, tables_dir).collect())
+    exp = sorted(tuple(r) for r in kmeans_jobs.kmeans_final_assignments(spark, tables_dir).collect())
+    assert got == exp
