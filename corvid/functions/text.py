@@ -20,11 +20,9 @@ from pyspark.sql import functions as F
 
 # Separators of whitespace tokens: space, tab, newline, carriage return, form feed.
 WS_SPLIT = "[ \\t\\n\\r\\f]+"
-WS_TOKEN = "[^ \\t\\n\\r\\f]+"
 # Separators of index tokens: Java's \s (space, tab, newline, vertical tab,
 # form feed, carriage return) plus the comma.
 INDEX_SPLIT = "[ \\t\\n\\x0B\\f\\r,]+"
-INDEX_TAIL = "[ \\t\\n\\x0B\\f\\r,]+\\z"
 
 
 def base_name(path: Column | str) -> Column:
@@ -50,24 +48,3 @@ def whitespace_split(text: Column) -> Column:
 def index_split(text: Column) -> Column:
     """Split on runs of whitespace and commas; may hold empty strings at the ends."""
     return F.split(text, INDEX_SPLIT)
-
-
-def index_split_with_empty(text: Column) -> Column:
-    """Split a line exactly as Java's ``line.split("[\\s,]+")`` does.
-
-    Java drops trailing empty strings but keeps a leading one, so an empty
-    line gives one empty term, a line starting with a separator gives one
-    empty term before its tokens, and a line of only separators gives none.
-    """
-    stripped = F.regexp_replace(text, INDEX_TAIL, "")
-    empty = F.array().cast("array<string>")
-    return (
-        F.when(text == "", F.array(F.lit("")))
-        .when(stripped == "", empty)
-        .otherwise(F.split(stripped, INDEX_SPLIT))
-    )
-
-
-def count_whitespace_tokens(text: Column) -> Column:
-    """Number of whitespace tokens in a line."""
-    return F.size(F.regexp_extract_all(text, F.lit(WS_TOKEN), 0))

@@ -19,7 +19,6 @@ from corvid.operators.relational import positions_in_order
 from corvid.operators.sizing import join_small, materialize, spread
 from corvid.session import new_folder
 from corvid.sinks.text import (
-    index_line,
     read_key_value,
     read_lines,
     tfidf_line,
@@ -163,10 +162,10 @@ def frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = T.term_stats(index_counts(spark, tables_dir))
     per_avg = stats.groupBy("avg_freq").agg(
         F.count(F.lit(1)).alias("n_terms"), F.min("term").alias("first_term"))
-    # One row per distinct two-decimal average: a small table ranked in one task.
-    w = Window.orderBy(F.col("avg_freq").desc())
-    return per_avg.select("avg_freq", F.dense_rank().over(w).cast("bigint").alias("dense_rank"),
-                          "n_terms", "first_term")
+    # The averages are distinct here, so their position from the largest is
+    # their dense rank; positions come from a range-partitioned sort.
+    ranked = positions_in_order(per_avg, [F.col("avg_freq").desc()], pos="dense_rank")
+    return ranked.select("avg_freq", "dense_rank", "n_terms", "first_term")
 
 
 # --- IDF and TF-IDF -----------------------------------------------------------

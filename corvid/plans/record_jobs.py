@@ -24,7 +24,6 @@ from corvid.sinks.catalog import register_table
 from corvid.sinks.text import (
     read_key_value,
     read_lines,
-    top_orders_line,
     write_key_value,
     write_lines,
     write_top_orders,
