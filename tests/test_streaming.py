@@ -22,7 +22,8 @@ PARTS = [
 
 def land(spark, folder, name, i, rows, schema="path string, line string"):
     df = spark.createDataFrame(rows, schema).toPandas()
-    df.to_parquet(os.path.join(folder, f"{name}-{i:03d}.parquet"), index=False)
+    df.to_parquet(os.path.join(folder, f"{name}-{i:03d}.parquet"), index=False,
+                  coerce_timestamps="us", allow_truncated_timestamps=True)
 
 
 def test_word_count_survives_restarts(spark, tmp_path):
@@ -96,3 +97,50 @@ def test_point_scoring_stream_equals_final_assignments(spark, tables_dir):
     got = sorted(tuple(r) for r in stream_jobs.kmeans_new_points_scoring(spark, tables_dir).collect())
     exp = sorted(tuple(r) for r in kmeans_jobs.kmeans_final_assignments(spark, tables_dir).collect())
     assert got == exp
+
+
+def _landing_with(spark, tmp_path, name, pieces, schema="path string, line string"):
+    """A landing folder whose first piece is named exactly after the table (its schema source)."""
+    landing = str(tmp_path / f"landing-{name}")
+    os.makedirs(landing)
+    land(spark, landing, name, 0, pieces[0], schema)
+    os.rename(os.path.join(landing, f"{name}-000.parquet"), os.path.join(landing, f"{name}.parquet"))
+    return landing
+
+
+def test_index_stream_in_pieces_equals_batch(spark, tmp_path):
+    landing = _landing_with(spark, tmp_path, "corpus_lines", PARTS)
+    base = str(tmp_path / "state")
+    for i, part in enumerate(PARTS):
+        if i:
+            land(spark, landing, "corpus_lines", i, part)
+        S.run_inverted_index(S.stream_table(spark, landing, "corpus_lines", 1),
+                             f"{base}/counts", f"{base}/index", f"{base}/ck")
+    got = {r["term"]: (r["avg_freq"], [tuple(p) for p in r["postings"]])
+           for r in S.stored_index(spark, f"{base}/index").collect()}
+    all_rows = [r for p in PARTS for r in p]
+    idx = T.inverted_index(T.term_doc_counts(T.tokenize_whitespace_comma(
+        corpus_from_lines(lines(spark, all_rows)), keep_empty=True)))
+    assert got == {r["term"]: (r["avg_freq"], [tuple(p) for p in r["postings"]]) for r in idx.collect()}
+
+
+def test_tfidf_stream_revises_scores(spark, tmp_path):
+    files_schema = "path string, modified_at timestamp, landed_at timestamp"
+    listing = [[("/c/a.txt", None, None)], [("/c/b.txt", None, None), ("/c/_SUCCESS", None, None)],
+               [("/c/c.txt", None, None), ("/c/empty.txt", None, None)]]
+    lines_landing = _landing_with(spark, tmp_path, "corpus_lines", PARTS)
+    files_landing = _landing_with(spark, tmp_path, "corpus_files", listing, files_schema)
+    base = str(tmp_path / "state")
+    for i in range(3):
+        if i:
+            land(spark, lines_landing, "corpus_lines", i, PARTS[i])
+            land(spark, files_landing, "corpus_files", i, listing[i], files_schema)
+        S.run_tfidf_counts(S.stream_table(spark, lines_landing, "corpus_lines", 1),
+                           S.stream_table(spark, files_landing, "corpus_files", 1),
+                           f"{base}/counts", f"{base}/paths", f"{base}/ck")
+    got = {(r["doc"], r["term"]): (r["tf"], round(r["idf"], 12))
+           for r in S.tfidf_scores(spark, f"{base}/counts", f"{base}/paths").collect()}
+    all_rows = [r for p in PARTS for r in p]
+    counts = T.term_doc_counts(T.tokenize_whitespace(corpus_from_lines(lines(spark, all_rows))))
+    exp = {(r["doc"], r["term"]): (r["tf"], round(r["idf"], 12)) for r in T.tfidf(counts, 5).collect()}
+    assert got == exp
