@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import text as T
@@ -13,13 +16,22 @@ from corvid.sources.corpus import read_corpus
 from corvid.sources.tables import read_table
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def approx_dir(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 def within(est, exact, small=100):
     if exact <= small:
         return est == exact
     return abs(est - exact) <= 0.1 * exact
 
 
-def test_vocabulary_size(spark, tables_dir):
+def test_vocabulary_size(spark, approx_dir):
+    tables_dir = approx_dir
     est = {r["doc"]: r["n_terms_est"] for r in A.approx_vocabulary_size(spark, tables_dir).collect()}
     tokens = T.tokenize_whitespace(read_corpus(spark, tables_dir))
     exact = {r["doc"]: r["n"] for r in tokens.groupBy("doc").agg(
@@ -31,13 +43,15 @@ def test_vocabulary_size(spark, tables_dir):
     assert close >= 0.95 * len(exact)
 
 
-def test_document_frequency(spark, tables_dir):
+def test_document_frequency(spark, approx_dir):
+    tables_dir = approx_dir
     est = {r["term"]: r["df_est"] for r in A.approx_document_frequency(spark, tables_dir).collect()}
     exact = {r["term"]: r["df"] for r in C.idf(spark, tables_dir).collect()}
     assert set(est) == set(exact) and all(within(est[t], exact[t]) for t in exact)
 
 
-def test_top_words(spark, tables_dir):
+def test_top_words(spark, approx_dir):
+    tables_dir = approx_dir
     k = 100
     got = A.approx_top_words(spark, tables_dir, k).collect()
     counts = {r["word"]: r["n"] for r in C.word_count_job(spark, tables_dir).collect()}
@@ -49,7 +63,8 @@ def test_top_words(spark, tables_dir):
     assert all(w in returned for w, n in counts.items() if n > kth + 0.002 * total)
 
 
-def test_balance_quantiles(spark, tables_dir):
+def test_balance_quantiles(spark, approx_dir):
+    tables_dir = approx_dir
     bal = D.customer_balances(read_table(spark, tables_dir, "customer_lines")).toPandas()
     bal["c_acctbal"] = bal["c_acctbal"].astype(float)
     for r in A.approx_balance_quantiles_by_nation(spark, tables_dir).collect():
