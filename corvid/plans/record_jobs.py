@@ -31,7 +31,7 @@ from corvid.sinks.text import (
 from corvid.sources import delimited as D
 from corvid.sources.tables import read_table
 
-# Reference tables (nations, regions) are broadcast only below this size.
+# Dimension tables (nations, regions) are broadcast only below this size.
 SMALL_TABLE_ROWS = 100_000
 
 
