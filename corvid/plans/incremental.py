@@ -8,6 +8,8 @@ commits, so a failed merge leaves the stored result unchanged.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ from corvid.sources.tables import read_table
 LISTING_BROADCAST_ROWS = 2_000_000
 
 
+def utc_micros(text: str) -> int:
+    """Microseconds since the epoch of a UTC date-time given as text, whatever the session zone."""
+    t = datetime.fromisoformat(text)
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=timezone.utc)
+    return int(t.timestamp()) * 1_000_000 + t.microsecond
+
+
 # --- inverted index ---------------------------------------------------------
 
 def write_index_version(index: DataFrame, store: str, version: int) -> None:
@@ -62,7 +72,7 @@ def merge_into_index(spark: SparkSession, store: str, new_lines: DataFrame) -> i
 
 def index_merge_new_files(spark: SparkSession, tables_dir: str,
                           cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
-    """Index the files landed before ``cutoff`` (or with no recorded arrival), then merge the rest.
+    """Index the files landed before ``cutoff`` (UTC, or with no recorded arrival), then merge the rest.
 
     The delta is the files landed at or after ``cutoff`` plus lines whose
     file has no listing row. The result equals an index built from all
@@ -72,7 +82,7 @@ def index_merge_new_files(spark: SparkSession, tables_dir: str,
         "path", "landed_at", F.lit(True).alias("listed"))
     lines = read_table(spark, tables_dir, "corpus_lines")
     stamped = join_small(lines, files, "path", "left", LISTING_BROADCAST_ROWS)
-    early = F.col("landed_at").isNull() | (F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    early = F.col("landed_at").isNull() | (F.unix_micros("landed_at") < F.lit(utc_micros(cutoff)))
     is_old = F.coalesce(F.col("listed") & early, F.lit(False))
     old_lines = stamped.where(is_old).select("path", "line")
     new_lines = stamped.where(~is_old).select("path", "line")
