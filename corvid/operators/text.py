@@ -16,9 +16,14 @@ from corvid.functions.format import half_up_hundredths, hundredths_to_double
 from corvid.functions.text import index_split, whitespace_split
 
 
+# Tokens are generated with the outer generators: ``split`` never returns an
+# empty array, so they give the same rows, and the optimizer then does not
+# add a ``size(split(text)) > 0`` filter that would split every line again.
+
+
 def tokenize_whitespace(corpus: DataFrame, doc: str = "doc", text: str = "text") -> DataFrame:
     """``doc, term``: one row per whitespace token, case and punctuation kept."""
-    return (corpus.select(F.col(doc), F.explode(whitespace_split(F.col(text))).alias("term"))
+    return (corpus.select(F.col(doc), F.explode_outer(whitespace_split(F.col(text))).alias("term"))
             .where(F.col("term") != ""))
 
 
@@ -34,20 +39,22 @@ def tokenize_whitespace_comma(corpus: DataFrame, keep_empty: bool = False,
         # One split per line: Java keeps the leading empty element when the
         # line is empty or holds a token after its leading separators, and
         # drops every trailing one.
-        parts = corpus.select(F.col(doc), F.col(text).alias("__text"),
-                              index_split(F.col(text)).alias("__parts"))
-        exploded = parts.select(doc, "__text", "__parts",
-                                F.posexplode("__parts").alias("__pos", "term"))
-        keep = (F.col("term") != "") | ((F.col("__pos") == 0) & (
-            (F.col("__text") == "") | (F.get(F.col("__parts"), 1) != "")))
+        # The per-line flag is computed before exploding, so token rows carry
+        # one boolean instead of the line and its parts.
+        parts = corpus.select(F.col(doc), index_split(F.col(text)).alias("__parts"),
+                              (F.col(text) == "").alias("__empty"))
+        flagged = parts.select(doc, "__parts", (F.col("__empty") | (
+            F.get(F.col("__parts"), 1) != "")).alias("__lead"))
+        exploded = flagged.select(doc, "__lead", F.posexplode_outer("__parts").alias("__pos", "term"))
+        keep = (F.col("term") != "") | ((F.col("__pos") == 0) & F.coalesce(F.col("__lead"), F.lit(False)))
         return exploded.where(keep).select(doc, "term")
-    return (corpus.select(F.col(doc), F.explode(index_split(F.col(text))).alias("term"))
+    return (corpus.select(F.col(doc), F.explode_outer(index_split(F.col(text))).alias("term"))
             .where(F.col("term") != ""))
 
 
 def word_count(corpus: DataFrame, text: str = "text") -> DataFrame:
     """``word, n``: occurrences of every whitespace word."""
-    words = corpus.select(F.explode(whitespace_split(F.col(text))).alias("word")).where(
+    words = corpus.select(F.explode_outer(whitespace_split(F.col(text))).alias("word")).where(
         F.col("word") != "")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
