@@ -106,3 +106,132 @@ def test_read_vectors_from_files(spark, tmp_path):
     f.write_text("0\t1.5,-4.5388e+01\n1\t0,2\n")
     got = sorted((r["id"], r["vec"]) for r in read_vectors(spark, str(f), 2).collect())
     assert got == [(0, [1.5, -45.388]), (1, [0.0, 2.0])]
+
+
+# --- brute force over the test tables ---------------------------------------
+
+def _parse(df):
+    ids = df["line"].str.split("\t").str[0].astype(int).to_numpy()
+    x = np.array([[float(v) for v in s.split("\t")[1].split(",")] for s in df["line"]])
+    return ids, x
+
+
+@pytest.fixture(scope="module")
+def tables_np(spark, tables_dir):
+    pid, x = _parse(read_table(spark, tables_dir, "point_lines").toPandas())
+    cid, c = _parse(read_table(spark, tables_dir, "centre_lines").toPandas())
+    order = np.argsort(cid)
+    return pid, x, cid[order], c[order]
+
+
+def _assign(x, c):
+    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    j = d2.argmin(axis=1)
+    return j, d2[np.arange(len(x)), j], d2
+
+
+def _trace(x, c, rounds=None, tol=1e-6, max_iter=100):
+    out, r = [], 0
+    while r < (rounds or max_iter):
+        r += 1
+        j, best, _ = _assign(x, c)
+        counts = np.bincount(j, minlength=len(c))
+        new = c.copy()
+        for k in range(len(c)):
+            if counts[k]:
+                new[k] = x[j == k].mean(axis=0)
+        shift = np.sqrt(((new - c) ** 2).sum(axis=1))
+        out.append((r, best.sum(), shift.max(), int((counts == 0).sum()), counts, new, shift))
+        c = new
+        if rounds is None and shift.max() <= tol:
+            break
+    return out
+
+
+def test_read_points_parse(spark, tables_dir, tables_np):
+    pid, x, _, _ = tables_np
+    got = sorted((r["id"], tuple(r["vec"])) for r in KJ.read_points(spark, tables_dir).collect())
+    assert got == sorted(zip(pid.tolist(), map(tuple, x.tolist())))
+
+
+def test_assign_initial(spark, tables_dir, tables_np):
+    pid, x, cid, c = tables_np
+    j, best, d2 = _assign(x, c)
+    got = KJ.kmeans_assign_initial(spark, tables_dir).toPandas().sort_values(["id", "dist2"])
+    exp = sorted(zip(pid.tolist(), cid[j].tolist(), best.tolist()))
+    for (i, cj, dd), row in zip(exp, got.itertuples()):
+        assert (row.id, row.centre_id) == (i, cj) and np.isclose(row.dist2, dd, rtol=1e-9)
+        assert not (d2[pid.tolist().index(i)] < dd * (1 - 1e-12)).any()
+
+
+def test_one_round_and_fixed_rounds(spark, tables_dir, tables_np):
+    _, x, cid, c = tables_np
+    first = _trace(x, c, rounds=1)[0]
+    got = {r["centre_id"]: r for r in KJ.kmeans_one_round(spark, tables_dir).collect()}
+    for k, i in enumerate(cid):
+        assert np.allclose(got[i]["centroid"], first[5][k], rtol=1e-9)
+        assert got[i]["n_points"] == first[4][k] and np.isclose(got[i]["shift"], first[6][k])
+    twelve = _trace(x, c, rounds=12)[-1]
+    got = {r["centre_id"]: r for r in KJ.kmeans_fixed_rounds(spark, tables_dir).collect()}
+    for k, i in enumerate(cid):
+        assert np.allclose(got[i]["centroid"], twelve[5][k], rtol=1e-6)
+        assert got[i]["n_points"] == twelve[4][k]
+
+
+def test_cost_trace_and_final_assignments(spark, tables_dir, tables_np):
+    _, x, cid, c = tables_np
+    trace = _trace(x, c)
+    got = sorted(tuple(r) for r in KJ.kmeans_cost_by_round(spark, tables_dir).collect())
+    assert len(got) == len(trace)
+    for (r, cost, shift, empty), t in zip(got, trace):
+        assert r == t[0] and np.isclose(cost, t[1], rtol=1e-9) and empty == t[3]
+        assert np.isclose(shift, t[2], rtol=1e-6, atol=1e-9)
+    final = trace[-1][5]
+    j, best, _ = _assign(x, final)
+    counts = KJ.kmeans_final_assignments(spark, tables_dir).groupBy("centre_id").count().collect()
+    assert {r[0]: r[1] for r in counts} == {int(cid[k]): int(n) for k, n in
+                                           enumerate(np.bincount(j, minlength=len(cid))) if n}
+
+
+def test_cluster_summary(spark, tables_dir, tables_np):
+    _, x, cid, c = tables_np
+    final = _trace(x, c)[-1][5]
+    j, best, _ = _assign(x, final)
+    dist = np.sqrt(best)
+    got = {r["centre_id"]: r for r in KJ.kmeans_cluster_summary(spark, tables_dir).collect()}
+    gaps = np.sqrt(((final[:, None, :] - final[None, :, :]) ** 2).sum(axis=2))
+    np.fill_diagonal(gaps, np.inf)
+    for k, i in enumerate(cid):
+        r = got[i]
+        assert r["n_points"] == (j == k).sum()
+        if r["n_points"]:
+            assert np.isclose(r["mean_dist"], dist[j == k].mean(), rtol=1e-6)
+            assert np.isclose(r["max_dist"], dist[j == k].max(), rtol=1e-6)
+        else:
+            assert r["mean_dist"] is None and r["max_dist"] is None
+        assert r["nearest_centre"] == cid[gaps[k].argmin()] and np.isclose(r["gap"], gaps[k].min())
+
+
+def test_outliers(spark, tables_dir, tables_np):
+    lines_df = read_table(spark, tables_dir, "point_lines").toPandas().drop_duplicates("line")
+    pid, x = _parse(lines_df)
+    _, xa, cid, c = tables_np
+    final = _trace(xa, c)[-1][5]
+    _, best, _ = _assign(x, final)
+    dist = np.sqrt(best)
+    kth = np.sort(dist)[::-1][99]
+    got = KJ.kmeans_outliers(spark, tables_dir).toPandas()
+    assert len(got) == (dist >= kth).sum()
+    assert np.isclose(got["dist"].min(), kth) and got["rank"].min() == 1
+
+
+def test_shared_embeddings(spark, tables_dir):
+    emb = read_table(spark, tables_dir, "embeddings").toPandas().sort_values("vec_id")
+    x = np.stack(emb["embedding"].to_numpy()).astype(np.float64)
+    ids = emb["vec_id"].to_numpy()
+    c = x[ids < 20]
+    final, counts, rounds = numpy_kmeans(x, ids[ids < 20], c)
+    got = {r["centre_id"]: r for r in KJ.kmeans_shared_embeddings(spark, tables_dir).collect()}
+    for k, i in enumerate(ids[ids < 20]):
+        assert np.allclose(got[i]["centroid"], final[k], rtol=1e-6, atol=1e-9)
+        assert got[i]["n_points"] == counts[k] and got[i]["rounds"] == rounds
