@@ -8,12 +8,14 @@ to be small. The rows themselves never shuffle, however skewed the groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
-from corvid.operators.sizing import join_small
+from corvid.operators.sizing import join_small, materialize
 
 # Largest number of group rows broadcast to the executors without a shuffle.
 BROADCAST_GROUP_LIMIT = 1_000_000
@@ -59,18 +61,24 @@ def top_per_group(df: DataFrame, keys: list[str], value: str,
 
 
 def positions_in_order(df: DataFrame, order: list[Column], groups: list[str] | None = None,
-                       pos: str = "pos", max_stat_rows: int = 200_000) -> DataFrame:
+                       pos: str = "pos", max_stat_rows: int = 200_000,
+                       write_ordered: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Add 1-based positions in a total order, restarting in each group.
 
     The rows are range-partitioned and sorted once, so a hot group is
     spread over many tasks instead of one. Each row takes its index within
     its sorted partition; a count table with one row per partition and
     group boundary (its size checked against ``max_stat_rows``) is summed
-    on the driver into offsets, which are broadcast back. Rows come out in
-    order, so a text sink keeps the order across its part files.
-
-    The sorted rows are persisted for the two passes; a lost block is
-    recomputed from the same range partitioning.
+    on the driver into offsets, which are broadcast back.
+
+    ``write_ordered``, if given, receives the rows while they are still in
+    order (sorted within partitions, partitions in order), so a text sink
+    keeps the order across its part files. The sorted rows are persisted
+    only while positions are computed and written; the result is then
+    written to the shared work folder, the cache is released, and the
+    returned DataFrame reads that written table (in no particular order).
+    A cached block lost meanwhile is recomputed from the same range
+    partitioning.
     """
     groups = groups or []
     spark = df.sparkSession
@@ -105,6 +113,12 @@ def positions_in_order(df: DataFrame, order: list[Column], groups: list[str] | N
     offsets = spark.createDataFrame(out_rows, schema)
     cond = [sorted_df["__pid"] == offsets["__opid"]] + [
         sorted_df[g].eqNullSafe(offsets[f"__group{i}"]) for i, g in enumerate(groups)]
-    return sorted_df.join(F.broadcast(offsets), cond, "inner").select(
+    ordered = sorted_df.join(F.broadcast(offsets), cond, "inner").select(
         *[sorted_df[c] for c in df.columns],
         (offsets["__before"] + sorted_df["__local"] - offsets["__first"] + 1).alias(pos))
+    try:
+        if write_ordered is not None:
+            write_ordered(ordered)
+        return materialize(ordered, "positions")
+    finally:
+        sorted_df.unpersist()

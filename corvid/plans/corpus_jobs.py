@@ -133,10 +133,14 @@ def read_stored_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_index_lines(inverted_index_lines(spark, tables_dir))
 
 
-def sort_by_frequency(index: DataFrame) -> DataFrame:
-    """``term, avg_freq, pos``: ascending average, ties by term, positions from 1."""
+def sort_by_frequency(index: DataFrame, write_ordered=None) -> DataFrame:
+    """``term, avg_freq, pos``: ascending average, ties by term, positions from 1.
+
+    ``write_ordered`` receives the rows in that order, e.g. to write them.
+    """
     return positions_in_order(index.select("term", "avg_freq"),
-                              [F.col("avg_freq").asc(), F.col("term").asc()])
+                              [F.col("avg_freq").asc(), F.col("term").asc()],
+                              write_ordered=write_ordered)
 
 
 def frequency_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,9 +150,8 @@ def frequency_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms in ascending order of their average.
     """
     stored = read_index(spark, write_inverted_index(spark, tables_dir))
-    ordered = sort_by_frequency(stored)
-    write_sorted_frequencies(ordered, new_folder(spark, "frequency_sort"))
-    return ordered
+    out = new_folder(spark, "frequency_sort")
+    return sort_by_frequency(stored, lambda rows: write_sorted_frequencies(rows, out))
 
 
 def write_sorted_frequencies(ordered: DataFrame, path: str) -> None:

@@ -43,9 +43,9 @@ def test_shortest_double_matches_java_layout(spark):
 def test_sorted_frequencies_hold_across_part_files(spark, tmp_path):
     rows = [(f"/c/d{i % 37}", " ".join(f"w{(i * j) % 211}" for j in range(1, 9))) for i in range(600)]
     counts = T.term_doc_counts(T.tokenize_whitespace_comma(corpus_from_lines(lines(spark, rows))))
-    ordered = C.sort_by_frequency(T.term_stats(counts).repartition(7))
     out = str(tmp_path / "sorted")
-    C.write_sorted_frequencies(ordered, out)
+    C.sort_by_frequency(T.term_stats(counts).repartition(7),
+                        lambda rows: C.write_sorted_frequencies(rows, out))
     parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
     text = [ln for f in parts for ln in open(os.path.join(out, f), encoding="utf-8").read().splitlines()]
     keys = [(float(ln.split("\t")[1]), ln.split("\t")[0].encode()) for ln in text]
