@@ -144,3 +144,24 @@ def test_tfidf_stream_revises_scores(spark, tmp_path):
     counts = T.term_doc_counts(T.tokenize_whitespace(corpus_from_lines(lines(spark, all_rows))))
     exp = {(r["doc"], r["term"]): (r["tf"], round(r["idf"], 12)) for r in T.tfidf(counts, 5).collect()}
     assert got == exp
+
+
+def test_balance_stream_in_pieces_equals_batch(spark, tmp_path):
+    from corvid.operators.relational import group_sum
+    from corvid.sources.delimited import customer_balances
+    # Made-up customer lines; one is dropped for having seven fields.
+    pieces = [[("/t", "1|A|x|7|p|10.50|S|c|"), ("/t", "2|B|x|7|p|-0.25|S|c")],
+              [("/t", "3|C|x|9|p|4.00|S|c|||"), ("/t", "4|D|x|9|p|100.00|S||")],
+              [("/t", "1|A|x|7|p|10.50|S|c|"), ("/t", "5|E|x|3|p|-0.00|S|c|")]]
+    landing = _landing_with(spark, tmp_path, "customer_lines", pieces)
+    base = str(tmp_path / "state")
+    for i, piece in enumerate(pieces):
+        if i:
+            land(spark, landing, "customer_lines", i, piece)
+        S.run_nation_balance(S.stream_table(spark, landing, "customer_lines", 1),
+                             f"{base}/table", f"{base}/ck")
+    got = {r[0]: r[1] for r in S.nation_balances(spark, f"{base}/table").collect()}
+    all_rows = lines(spark, [r for p in pieces for r in p])
+    exp = {r[0]: r[1] for r in group_sum(customer_balances(all_rows), ["c_nationkey"],
+                                         "c_acctbal").collect()}
+    assert got == exp == {7: 20.75, 9: 4.0, 3: 0.0}
