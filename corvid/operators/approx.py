@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from corvid.operators.sizing import join_small
+from corvid.operators.sizing import join_small, materialize
 
 # Default sketch size: 2^12 registers, about 1.6% relative standard error.
 LG_CONFIG_K = 12
@@ -28,20 +28,31 @@ def approx_distinct_by(df: DataFrame, keys: list[str], value: str, out: str = "n
     """``keys, out``: estimated distinct ``value`` count per group.
 
     Groups whose estimate is at most twice ``exact_below`` are recounted
-    exactly, so every true count up to ``exact_below`` comes out exact.
+    exactly, so every true count up to ``exact_below`` comes out exact. The
+    estimates are written once to the shared work folder; the rows to
+    recount are then picked by a join against the shorter of the two key
+    lists -- a semi-join on the small groups or an anti-join on the large
+    ones -- so the list that is joined stays as small as possible.
     """
     aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_config_k)).alias("__est")]
-    est = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(*aggs, *(extra_aggs or []))
+    est = materialize(df.where(F.col(value).isNotNull()).groupBy(*keys)
+                      .agg(*aggs, *(extra_aggs or [])), "estimates")
     limit = 2 * exact_below
-    small = est.where(F.col("__est") <= limit).select(
-        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)])
+    sizes = est.agg(F.count_if(F.col("__est") <= limit).alias("small"),
+                    F.count_if(F.col("__est") > limit).alias("large")).first()
+    renamed = [F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]
 
     def cond(big: DataFrame, sm: DataFrame):
         return [big[k].eqNullSafe(sm[f"__k{i}"]) for i, k in enumerate(keys)]
 
-    small_rows = join_small(df.select(*keys, value), small, cond, "left_semi",
-                            RECOUNT_BROADCAST_KEYS)
-    exact = small_rows.groupBy(*keys).agg(F.count_distinct(value).alias("__exact"))
+    rows = df.select(*keys, value)
+    if sizes["small"] <= sizes["large"]:
+        picked = join_small(rows, est.where(F.col("__est") <= limit).select(*renamed), cond,
+                            "left_semi", RECOUNT_BROADCAST_KEYS)
+    else:
+        picked = join_small(rows, est.where(F.col("__est") > limit).select(*renamed), cond,
+                            "left_anti", RECOUNT_BROADCAST_KEYS)
+    exact = picked.groupBy(*keys).agg(F.count_distinct(value).alias("__exact"))
     joined = est.join(exact, [est[k].eqNullSafe(exact[k]) for k in keys], "left")
     return joined.select(
         *[est[k] for k in keys],
