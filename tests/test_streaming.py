@@ -7,7 +7,7 @@ import os
 from corvid.operators import text as T
 from corvid.plans import corpus_jobs as C
 from corvid.plans import record_jobs as R
-from corvid.sinks.store import append_change, read_latest_by_key
+from corvid.sinks.store import SNAPSHOTS, append_change, compact, current_version, read_latest_by_key
 from corvid.sources.corpus import corpus_from_lines
 from corvid.streaming import jobs as S
 from tests.conftest import lines
@@ -85,6 +85,46 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
             .collect()] == [("a", 5)]
 
 
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    table = str(tmp_path / "log")
+    schema = "k string, n bigint"
+    changes = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 7), (None, 3)], [("b", 4), (None, 5)]]
+    expected = {}
+    for v, rows in enumerate(changes):
+        append_change(spark.createDataFrame(rows, schema), table, v)
+        expected.update(dict(rows))
+        if v == 1:
+            assert compact(spark, table, ["k"], schema) == 1
+            assert compact(spark, table, ["k"], schema) == 1
+    assert current_version(spark, f"{table}/{SNAPSHOTS}") == 1
+    got = dict(tuple(r) for r in read_latest_by_key(spark, table, ["k"], schema).collect())
+    assert got == expected
+    # A second snapshot covers everything; reads after it see the same rows.
+    assert compact(spark, table, ["k"], schema) == 3
+    got = dict(tuple(r) for r in read_latest_by_key(spark, table, ["k"], schema).collect())
+    assert got == expected
+    # The change log itself stays whole: it still holds all seven change rows.
+    assert spark.read.parquet(table).count() == 7
+
+
+def test_word_count_stream_compacting_every_batch(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    base = str(tmp_path / "state")
+    land(spark, landing, "corpus_lines", 0, PARTS[0])
+    os.rename(os.path.join(landing, "corpus_lines-000.parquet"),
+              os.path.join(landing, "corpus_lines.parquet"))
+    for i, part in enumerate(PARTS[1:], start=1):
+        land(spark, landing, "corpus_lines", i, part)
+    S.run_word_count(S.stream_table(spark, landing, "corpus_lines", 1), f"{base}/table",
+                     f"{base}/ck", compact_every=1)
+    assert current_version(spark, f"{base}/table/{SNAPSHOTS}") == 2
+    got = {r["word"]: r["n"] for r in S.word_counts(spark, f"{base}/table").collect()}
+    all_rows = [r for p in PARTS for r in p]
+    exp = {r["word"]: r["n"] for r in T.word_count(corpus_from_lines(lines(spark, all_rows))).collect()}
+    assert got == exp
+
+
 def test_balance_stream_equals_batch(spark, tables_dir):
     from corvid.plans import stream_jobs
     got = {r[0]: r[1] for r in stream_jobs.streaming_nation_balance(spark, tables_dir).collect()}
