@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import text as T
 from corvid.operators.relational import positions_in_order
-from corvid.operators.sizing import join_small
+from corvid.operators.sizing import join_small, materialize
 from corvid.session import new_folder
 from corvid.sinks.store import current_version, read_version, write_version
 from corvid.sinks.text import index_line
@@ -27,6 +27,8 @@ from corvid.sources.tables import read_table
 
 # Folder listings up to this many entries are broadcast to the line scan.
 LISTING_BROADCAST_ROWS = 2_000_000
+# A merge touching up to this many distinct terms broadcasts them to the stored index scan.
+TOUCHED_BROADCAST_ROWS = 2_000_000
 
 
 def utc_micros(text: str) -> int:
@@ -56,17 +58,30 @@ def read_stored_index(spark: SparkSession, store: str) -> tuple[DataFrame, int]:
 def merge_into_index(spark: SparkSession, store: str, new_lines: DataFrame) -> int:
     """Merge corpus lines (``path, line``) into the stored index; returns the new version.
 
-    Stored postings are flattened back to ``term, doc, tf``, the new
-    counts are added per (term, doc) -- a document present in both adds up
-    -- and averages and postings are rebuilt from the merged counts.
+    Only the terms the new lines contain are rebuilt: their stored postings
+    are flattened back to ``term, doc, tf``, the new counts are added per
+    (term, doc) -- a document present in both adds up -- and averages and
+    postings are recomputed. Stored lines of every other term are copied
+    into the new version unchanged, without being parsed or shuffled.
     """
-    old, v = read_stored_index(spark, store)
-    old_counts = old.select("term", F.explode("postings").alias("p")).select(
-        "term", F.col("p.doc").alias("doc"), F.col("p.tf").alias("tf"))
+    v = current_version(spark, store, fmt="text")
+    if v is None:
+        raise ValueError(f"no stored index in {store}")
+    stored = read_version(spark, store, v, fmt="text").select(
+        F.col("value").alias("line"), F.substring_index("value", "\t", 1).alias("term"))
     tokens = T.tokenize_whitespace_comma(corpus_from_lines(new_lines), keep_empty=True)
-    delta = T.term_doc_counts(tokens)
+    delta = materialize(T.term_doc_counts(tokens), "index_delta")
+    touched = delta.select("term").distinct()
+    kept = join_small(stored, touched, "term", "left_anti", TOUCHED_BROADCAST_ROWS)
+    changed = parse_index_lines(
+        join_small(stored, touched, "term", "left_semi", TOUCHED_BROADCAST_ROWS))
+    old_counts = changed.select("term", F.explode("postings").alias("p")).select(
+        "term", F.col("p.doc").alias("doc"), F.col("p.tf").alias("tf"))
     merged = old_counts.unionByName(delta).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
-    write_index_version(T.inverted_index(merged), store, v + 1)
+    rebuilt = T.inverted_index(merged)
+    lines = kept.select(F.col("line").alias("value")).unionByName(rebuilt.select(
+        index_line(F.col("term"), F.col("avg_freq"), F.col("postings")).alias("value")))
+    write_version(lines, store, v + 1, fmt="text")
     return v + 1
 
 
