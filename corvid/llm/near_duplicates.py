@@ -28,9 +28,11 @@ from corvid.operators.sizing import materialize
 
 CHUNKS, PLACES, PLACE_BITS = 8, 5, 12
 #: The sketch parts hash values into so many ranges, and keeps if a range is used and a bit of its smallest value.
-RANGES = 512
-#: How far a sketch's estimate may fall short of the wanted similarity: four standard errors.
-MARGIN = 0.1
+RANGES = 1024
+#: How many standard errors a sketch's estimate may fall short of the wanted similarity.
+ERRORS = 4
+#: Members of a bucket that are compared in one task at most, twice over.
+BLOCK_MEMBERS = 4096
 
 _FACTORS = mix(np.arange(1, CHUNKS * PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 _RANGE_STARTS = np.arange(RANGES, dtype=np.uint64) << np.uint64(64 - RANGES.bit_length() + 1)
@@ -59,11 +61,11 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
-    """Which ranges of hash values are used, as 64-bit values, then a bit of the smallest value in each."""
+    """The set's size, then which ranges of hash values it uses, then a bit of the smallest value in each."""
     first = np.searchsorted(shingles, _RANGE_STARTS)
     used = first < np.r_[first[1:], len(shingles)]
     bits = used & (shingles[np.minimum(first, len(shingles) - 1)] & np.uint64(1)).astype(bool)
-    return np.packbits(np.r_[used, bits]).view(np.uint64)
+    return np.r_[np.uint64(len(shingles)), np.packbits(np.r_[used, bits]).view(np.uint64)]
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -91,27 +93,79 @@ def _without(place: int) -> int:
     return (1 << PLACES * PLACE_BITS) - 1 & ~((1 << PLACE_BITS) - 1 << place * PLACE_BITS)
 
 
-def _alike(a: str, b: str, least: float) -> Column:
-    """Whether the sketches in columns ``a`` and ``b`` leave room for a similarity of ``least``."""
-    words = RANGES // 64
-    used = [(F.col(a)[k], F.col(b)[k]) for k in range(words)]
-    bits = [(F.col(a)[k], F.col(b)[k]) for k in range(words, 2 * words)]
-    total = lambda parts: sum(parts[1:], parts[0])
-    either = total([F.bit_count(x.bitwiseOR(y)) for x, y in used])
-    both = total([F.bit_count(x.bitwiseAND(y)) for x, y in used])
-    differ = total([F.bit_count(x.bitwiseXOR(y).bitwiseAND(u).bitwiseAND(v)) for (x, y), (u, v) in zip(bits, used)])
-    # Half of the ranges with different smallest values agree on the bit by chance.
-    return both - 2 * differ >= F.lit(least - MARGIN) * either
+def may_be_alike(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Whether sets may have a similarity of ``least``; the last axis has a set's size, then its sketch.
 
+    The sizes alone exclude some pairs for certain. For others the sketches
+    give an estimate with a standard error: ranges with different smallest
+    values agree on the bit by chance, and a range with several values shows
+    only one of them.
+    """
+    used, bits = slice(1, 1 + RANGES // 64), slice(1 + RANGES // 64, None)
+    sizes = a[..., 0].astype(float), b[..., 0].astype(float)
+
+    def count(values: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(values).sum(axis=-1, dtype=np.int64)
+
+    either, shared = count(a[..., used] | b[..., used]), a[..., used] & b[..., used]
+    both, differ = count(shared), count((a[..., bits] ^ b[..., bits]) & shared)
+    hidden = np.maximum(0, 1 - either * (1 + least) / (sizes[0] + sizes[1]))
+    error = np.sqrt(2 * differ + least * (1 - least) * either * hidden + 1)
+    return (np.minimum(*sizes) >= (least - 1e-9) * np.maximum(*sizes)) & (
+        both - 2 * differ + ERRORS * error >= least * either)
+
+
+def _meet_first(a: np.ndarray, b: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether bucket ``place`` is the first that both signatures are in, so that a pair is made once."""
+    masks = np.array([_without(p) for p in range(PLACES)], np.uint64)
+    same = ((a ^ b)[..., None] & masks) == 0
+    return same.reshape(*same.shape[:-2], CHUNKS * PLACES).argmax(axis=-1) == place
 
-def _meet_first(a: str, b: str, key: str) -> Column:
-    """Whether ``key`` is the first bucket that both signatures are in, so that a pair is made once."""
-    first = F.lit(None).cast("long")
-    for c in reversed(range(CHUNKS)):
-        for p in reversed(range(PLACES)):
-            own, other = (F.col(x)[c].bitwiseAND(F.lit(_without(p))) for x in (a, b))
-            first = F.when(own == other, F.lit(c * PLACES + p)).otherwise(first)
-    return first == F.col(key)
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Equally long lists as the rows of a matrix of unsigned 64-bit values."""
+    return lists.flatten().to_numpy().view(np.uint64).reshape(len(lists), -1)
+
+
+def _filter_pairs(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            near = may_be_alike(_matrix(batch.column(2)), _matrix(batch.column(3)), least)
+            yield batch.select([0, 1]).filter(pa.array(near))
+
+
+def _pair_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Pairs ``a, b`` of bucket members in different groups; rows come sorted by bucket and its blocks."""
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        ids, groups, place = (rows.column(c).to_numpy() for c in ("id", "component", "place"))
+        block = rows.column("block").to_numpy()
+        signatures, sketches = (_matrix(rows.column(c).combine_chunks()) for c in ("signature", "sketch"))
+        low, high = int(rows.column("low")[0].as_py()), int(rows.column("high")[0].as_py())
+        own, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = []
+        for k in own.tolist():
+            rest = other[(groups[other] != groups[k]) & ((ids[other] > ids[k]) if low == high else True)]
+            rest = rest[_meet_first(signatures[k], signatures[rest], place[k])]
+            rest = rest[may_be_alike(sketches[k], sketches[rest], least)]
+            found.append(np.stack([np.full(len(rest), k), rest]))
+        left, right = (rows.column("id").take(pa.array(x)) for x in np.concatenate(found, axis=1))
+        return pa.Table.from_arrays([left, right], names=["a", "b"])
+
+    made, waiting = [], None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        waiting = pa.concat_tables([waiting, table]) if waiting else table
+        names = np.stack([waiting.column(c).to_numpy() for c in ("key", "low", "high")])
+        edges = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1
+        for start, end in zip([0, *edges[:-1]], edges):
+            made.append(pairs(waiting.slice(start, end - start)))
+        waiting = waiting.slice(edges[-1]) if len(edges) else waiting
+        if made:
+            yield from pa.concat_tables(made).to_batches()
+            made = []
+    if waiting:
+        yield from pairs(waiting).to_batches()
 
 
 def similar_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -157,23 +211,26 @@ def similar_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = 5, pe
     pairs = members.join(centres, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
     pairs = (pairs.join(known.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
              .join(known.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-             .where(_alike("sketch_a", "sketch_b", least)).select("a", "b"))
+             .select("a", "b", "sketch_a", "sketch_b")
+             .mapInArrow(lambda batches: _filter_pairs(batches, least), f"a {kind}, b {kind}"))
     groups = materialize(connected_components(confirmed(pairs)), "groups")
 
     # Buckets whose members are in different groups still.
     placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "place", "id", F.coalesce("component", "id").alias("component"))
+        "key", "place", "size", "id", F.coalesce("component", "id").alias("component"))
     placed = materialize(placed, "placed")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_keys = materialize(open_keys.where("low <> high").select("key"), "open_buckets")
-    left = placed.join(open_keys, "key").join(known.drop("mates"), "id")
-    left = materialize(left, "open_members")
-    one, other = (left.select("key", "place", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "signature", "sketch")))
-                  for x in "ab")
-    rest = one.join(other.drop("place"), "key").where(
-        (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-        & _alike("sketch_a", "sketch_b", least) & _meet_first("signature_a", "signature_b", "place"))
-    rest = confirmed(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    # A large bucket is split into blocks, and every two blocks meet in a task.
+    blocks = F.ceil(F.col("size") / BLOCK_MEMBERS)
+    block = F.pmod(F.xxhash64("id"), blocks)
+    left = placed.join(open_keys, "key").join(known.drop("mates"), "id").select(
+        "key", "place", "id", "component", "signature", "sketch", block.alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    left = left.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    rest = left.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
+        lambda batches: _pair_members(batches, least), f"a {kind}, b {kind}")
+    rest = confirmed(materialize(rest, "pairs"))
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
     grouped = materialize(nodes.select("set_a", "set_b", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
