@@ -1,25 +1,14 @@
-"""Token ids of byte-level BPE tokenizers, fast enough for whole corpora.
-
-Such a tokenizer never joins characters across the start of a white-space run,
-so a text can be cut there and every distinct piece encoded once.
-"""
+"""Token ids of byte-level BPE tokenizers, fast enough for whole corpora."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 
-# Pieces begin at a space after a non-space character: white space, then characters up to such a
-# space. Other white space (a line break, say) doesn't end a piece.
-_PIECES = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*|\s+")
-
-#: Distinct pieces remembered by a task; beyond that it starts afresh.
-REMEMBERED = 400_000
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder ``TOKENIZER_DIR`` names."""
@@ -31,6 +20,36 @@ def read_tokenizer(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+#: How such tokenizers split a text into words before merging bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_of_char() -> dict[str, int]:
+    """The byte each character of a vocabulary entry stands for: printable ones themselves, the rest from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def _fast_encoding(content: bytes):
+    """The same tokenizer in the ``tiktoken`` library, which is several times faster, or None if it has no equal there."""
+    import tiktoken
+
+    file = json.loads(content)
+    model, before = file["model"], file["pre_tokenizer"] or {}
+    ranks = [model["vocab"].get("".join(pair if isinstance(pair, list) else pair.split(" ")))
+             for pair in model.get("merges", [])]
+    alike = (model["type"] == "BPE" and before.get("type") == "ByteLevel" and before.get("use_regex", True)
+             and not before["add_prefix_space"] and not file["normalizer"] and None not in ranks
+             and ranks == sorted(ranks))
+    if not alike:
+        return None
+    special = {t["content"]: t["id"] for t in file["added_tokens"]}
+    byte = _byte_of_char()
+    return tiktoken.Encoding("own", pat_str=_WORDS, special_tokens=special, mergeable_ranks={
+        bytes(byte[c] for c in token): rank for token, rank in model["vocab"].items() if token not in special})
+
+
 class ByteTokens:
     """Encodes texts as a tokenizer of the ``tokenizers`` library does without added special tokens.
 
@@ -44,18 +63,11 @@ class ByteTokens:
 
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.tokenizer.encode_special_tokens = plain
-        self.known: dict[str, bytes] = {}
+        self.fast = _fast_encoding(content)
+        self.options = {"disallowed_special": ()} if plain else {"allowed_special": "all"}
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text; none for a null text."""
-        pieces = [_PIECES.findall(text or "") for text in texts]
-        new = list(set().union(*pieces) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = list(set().union(*pieces))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(part, encoded))
-        known = self.known
-        return [np.frombuffer(b"".join([known[piece] for piece in own]), "<u4") for own in pieces]
+        if self.fast is None:
+            return [np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4") for text in texts]
+        return [self.fast.encode_to_numpy(text or "", **self.options).astype("<u4") for text in texts]
