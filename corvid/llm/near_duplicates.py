@@ -143,7 +143,7 @@ def _pair_members(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[p
         signatures, sketches = (_matrix(rows.column(c).combine_chunks()) for c in ("signature", "sketch"))
         low, high = int(rows.column("low")[0].as_py()), int(rows.column("high")[0].as_py())
         own, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found = []
+        found = [np.empty((2, 0), np.int64)]
         for k in own.tolist():
             rest = other[(groups[other] != groups[k]) & ((ids[other] > ids[k]) if low == high else True)]
             rest = rest[_meet_first(signatures[k], signatures[rest], place[k])]

@@ -110,7 +110,7 @@ class TopScores:
 def _by_size(ids: np.ndarray, rows: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Ids and vectors for each number of components."""
     sizes = np.array([len(r) for r in rows])
-    return {int(n): (ids[sizes == n], np.stack([r for r in rows if len(r) == n]).reshape(-1, n)) for n in np.unique(sizes)}
+    return {int(n): (ids[sizes == n], np.stack([r for r in rows if len(r) == n])) for n in np.unique(sizes)}
 
 
 def _first_scores(ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
