@@ -22,9 +22,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer as Java's Integer.parseInt / Long.parseLong reads it.
-INT_PATTERN = "^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal or exponent number as Java's Double.parseDouble reads it.
-NUMBER_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exact type for summing money given as decimal text.
 MONEY_TYPE = "decimal(38,10)"
 

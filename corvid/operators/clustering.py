@@ -27,15 +27,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.fields import INT_PATTERN
+from corvid.functions.fields import INT_PATTERN, NUMBER_PATTERN
 
 # Largest number of centres held on the driver and shipped with the distance kernel.
 MAX_CENTRES = 4096
 # Largest point-by-centre distance matrix built at once by the kernel.
 KERNEL_CELLS = 4_000_000
-# A coordinate as Java's Double.parseDouble reads a decimal or exponent number.
-NUMBER = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
-VECTOR_PATTERN = f"^{NUMBER}(,{NUMBER})*$"
 
 Centres = list[tuple[int, list[float]]]
 
@@ -45,7 +42,7 @@ Centres = list[tuple[int, list[float]]]
 def _split_line(line: Column) -> tuple[Column, Column, Column]:
     tab = F.instr(line, "\t")
     id_text = F.substring(line, F.lit(1), tab - 1)
-    values = F.substring(line, tab + 1, F.lit(1 << 30))
+    values = F.substr(line, tab + 1)
     return tab, id_text, values
 
 
@@ -56,7 +53,7 @@ def vector_problem(line: Column, d: Column | int) -> Column:
     d_col = F.lit(d) if isinstance(d, int) else d
     return (F.when(tab == 0, "format")
             .when(~id_text.rlike(INT_PATTERN) | id_text.try_cast("bigint").isNull(), "bad_id")
-            .when(~values.rlike(VECTOR_PATTERN), "bad_number")
+            .when(~F.forall(F.split(values, ",", -1), lambda v: v.rlike(NUMBER_PATTERN)), "bad_number")
             .when(n_values != d_col, "wrong_length"))
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DecimalType
 
 from corvid.operators.sizing import join_small, materialize
 
@@ -49,8 +49,11 @@ def top_per_group(df: DataFrame, keys: list[str], value: str,
     Ties are all kept; NULL keys form a group; rows with a NULL value are
     never kept. Groups are matched null-safely.
     """
-    maxima = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.max(value).alias("__max"))
+    # The hash makes Spark compute all columns of all rows here, so a column that raises an error
+    # for a bad row does so even if that row is below its group's maximum.
+    maxima = df.groupBy(*keys).agg(
+        F.max(value).alias("__max"), F.max(F.xxhash64(*df.columns)).alias("__read"))
+    maxima = maxima.where(F.col("__max").isNotNull() & F.col("__read").isNotNull())
     maxima = maxima.select(*[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], "__max")
 
     def cond(big: DataFrame, small: DataFrame) -> list[Column]:
@@ -61,15 +64,15 @@ def top_per_group(df: DataFrame, keys: list[str], value: str,
 
 
 def positions_in_order(df: DataFrame, order: list[Column], groups: list[str] | None = None,
-                       pos: str = "pos", max_stat_rows: int = 200_000,
+                       pos: str = "pos", max_stat_rows: int = BROADCAST_GROUP_LIMIT,
                        write_ordered: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Add 1-based positions in a total order, restarting in each group.
 
     The rows are range-partitioned and sorted once, so a hot group is
     spread over many tasks instead of one. Each row takes its index within
     its sorted partition; a count table with one row per partition and
-    group boundary (its size checked against ``max_stat_rows``) is summed
-    on the driver into offsets, which are broadcast back.
+    group in it is summed into offsets, which are joined back: broadcast if
+    there are at most ``max_stat_rows``, else by a shuffle.
 
     ``write_ordered``, if given, receives the rows while they are still in
     order (sorted within partitions, partitions in order), so a text sink
@@ -91,31 +94,19 @@ def positions_in_order(df: DataFrame, order: list[Column], groups: list[str] | N
     sorted_df = sorted_df.persist(StorageLevel.MEMORY_AND_DISK)
     stats = (sorted_df.groupBy("__pid", *groups)
              .agg(F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__n")))
-    rows = stats.limit(max_stat_rows + 1).collect()
-    if len(rows) > max_stat_rows:
-        raise ValueError(f"more than {max_stat_rows} partition and group boundaries")
-
     # Rows of a group in earlier partitions come before this partition's rows.
-    def sort_key(r):
-        return tuple((r[g] is not None, r[g]) for g in groups) + (r["__pid"],)
-
-    seen: dict[tuple, int] = {}
-    out_rows = []
-    for r in sorted(rows, key=sort_key):
-        g = tuple(r[x] for x in groups)
-        before = seen.get(g, 0)
-        out_rows.append((r["__pid"], *g, r["__first"], before))
-        seen[g] = before + r["__n"]
-    schema = StructType(
-        [StructField("__opid", IntegerType())]
-        + [StructField(f"__group{i}", stats.schema[g].dataType) for i, g in enumerate(groups)]
-        + [StructField("__first", LongType()), StructField("__before", LongType())])
-    offsets = spark.createDataFrame(out_rows, schema)
+    earlier = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(stats.select(
+        F.col("__pid").alias("__opid"), *[F.col(g).alias(f"__group{i}") for i, g in enumerate(groups)],
+        "__first", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before")), "offsets")
     cond = [sorted_df["__pid"] == offsets["__opid"]] + [
         sorted_df[g].eqNullSafe(offsets[f"__group{i}"]) for i, g in enumerate(groups)]
-    ordered = sorted_df.join(F.broadcast(offsets), cond, "inner").select(
+    small = offsets.count() <= max_stat_rows
+    ordered = sorted_df.join(F.broadcast(offsets) if small else offsets, cond, "inner").select(
         *[sorted_df[c] for c in df.columns],
         (offsets["__before"] + sorted_df["__local"] - offsets["__first"] + 1).alias(pos))
+    if write_ordered is not None and not small:
+        ordered = ordered.orderBy(*sort_cols)
     try:
         if write_ordered is not None:
             write_ordered(ordered)

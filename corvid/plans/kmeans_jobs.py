@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from corvid.functions.fields import INT_PATTERN
 from corvid.operators import clustering as K
 from corvid.operators.sizing import materialize
 from corvid.session import new_folder
@@ -65,10 +66,10 @@ def point_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "path", "line", F.lit(True).alias("is_centre"))
     tab = F.instr("line", "\t")
     id_text = F.substring("line", F.lit(1), tab - 1)
-    cid = F.when((tab > 0) & id_text.rlike("^[+-]?[0-9]+$"), id_text.try_cast("bigint"))
+    cid = F.when((tab > 0) & id_text.rlike(INT_PATTERN), id_text.try_cast("bigint"))
     centres = centres.withColumn("cid", cid)
     first = (centres.where(F.col("cid").isNotNull()).orderBy("cid").limit(1)
-             .select(F.size(F.split(F.substring("line", tab + 1, F.lit(1 << 30)), ",", -1))).first())
+             .select(F.size(F.split(F.substr(F.col("line"), tab + 1), ",", -1))).first())
     d = int(first[0]) if first else 0
     ids = centres.where(F.col("cid").isNotNull()).groupBy("cid").agg(
         F.count(F.lit(1)).alias("n_same"))

@@ -40,7 +40,7 @@ def read_key_value(spark: SparkSession, path: str, key: str, value: str,
     lines = spark.read.text(path)
     pos = F.instr(F.col("value"), sep)
     k = F.substring(F.col("value"), F.lit(1), pos - 1)
-    v = F.substring(F.col("value"), pos + len(sep), F.lit(1 << 30))
+    v = F.substr(F.col("value"), pos + len(sep))
     return lines.select(k.cast(key_type).alias(key), v.cast(value_type).alias(value))
 
 
