@@ -27,7 +27,8 @@ TOLERANCE = 1e-6
 
 
 def initial_centres(spark: SparkSession, tables_dir: str) -> K.Centres:
-    lines = read_table(spark, tables_dir, "centre_lines")
+    """The centres of ``centre_lines``; a line that is repeated exactly is one centre."""
+    lines = read_table(spark, tables_dir, "centre_lines").dropDuplicates(["line"])
     return K.collect_centres(K.parse_vectors(lines, None))
 
 
@@ -162,6 +163,22 @@ def kmeans_cost_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, cost double, max_shift double, n_empty int")
 
 
+def kmeans_elbow_over_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final cost and rounds of a run from the first k initial centres, for every k from 2.
+
+    The cost is the sum of squared distances to the nearest final centre;
+    where it stops falling much is a good number of clusters.
+    """
+    points, centres = _points_and_centres(spark, tables_dir)
+    points = materialize(points.select("vec"), "points")
+    rows = []
+    for k in range(2, len(centres) + 1):
+        res = K.kmeans(points, centres[:k], MAX_ROUNDS, TOLERANCE)
+        cost = sum(v[1] for v in K.round_sums(points, res.centres).values())
+        rows.append((k, float(cost), res.rounds))
+    return spark.createDataFrame(rows, "k int, cost double, rounds int")
+
+
 def kmeans_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per final centre: size, mean and largest distance of its points, nearest other centre."""
     assigned, res = final_assignments(spark, tables_dir)

@@ -235,3 +235,21 @@ def test_shared_embeddings(spark, tables_dir):
     for k, i in enumerate(ids[ids < 20]):
         assert np.allclose(got[i]["centroid"], final[k], rtol=1e-6, atol=1e-9)
         assert got[i]["n_points"] == counts[k] and got[i]["rounds"] == rounds
+
+
+def test_exactly_repeated_centre_line_is_one_centre(spark, tmp_path):
+    write_tables(spark, tmp_path, centre_lines=vec_lines(spark, [(2, (1, 1)), (1, (0, 0)), (2, (1, 1))]))
+    assert KJ.initial_centres(spark, str(tmp_path)) == [(1, [0.0, 0.0]), (2, [1.0, 1.0])]
+
+
+def test_elbow_costs_match_separate_runs(spark, tables_dir):
+    rows = {r["k"]: r for r in KJ.kmeans_elbow_over_k(spark, tables_dir).collect()}
+    centres = KJ.initial_centres(spark, tables_dir)
+    assert sorted(rows) == list(range(2, len(centres) + 1))
+    assigned, res = KJ.final_assignments(spark, tables_dir)
+    assert rows[len(centres)]["rounds"] == res.rounds
+    assert np.isclose(rows[len(centres)]["cost"], assigned.groupBy().sum("dist2").first()[0], rtol=1e-6)
+    two = KJ.read_points(spark, tables_dir).toPandas()["vec"].to_list()
+    final, _, rounds = numpy_kmeans(np.array(two), None, np.array([v for _, v in centres[:2]]))
+    cost = ((np.array(two)[:, None] - final) ** 2).sum(axis=2).min(axis=1).sum()
+    assert rows[2]["rounds"] == rounds and np.isclose(rows[2]["cost"], cost, rtol=1e-6)
