@@ -8,9 +8,9 @@ round is one Spark job:
   with NumPy (a dense k-by-d distance kernel; Spark has no built-in for
   it, and an unrolled k-by-d SQL expression costs seconds of code
   compilation per round), with no shuffle of points;
-* update: every batch is reduced on its executor to at most k partial rows
-  (count, summed squared distance, summed coordinates), which a grouped
-  aggregate adds up, so only k rows reach the driver.
+* update: every task reduces its points to at most k partial rows (count,
+  summed squared distance, summed coordinates), which a grouped aggregate
+  adds up, so only k times d + 2 numbers reach the driver.
 
 The loop rebuilds the plan from the collected numbers each round, so the
 plan never grows. Points are persisted for the rounds and released after.
@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 
 from corvid.functions.fields import INT_PATTERN, NUMBER_PATTERN
 
-# Largest number of centres held on the driver and shipped with the distance kernel.
-MAX_CENTRES = 4096
 # Largest point-by-centre distance matrix built at once by the kernel.
 KERNEL_CELLS = 4_000_000
 
@@ -74,14 +72,11 @@ def parse_vectors(lines: DataFrame, d: int | None, line: str = "line") -> DataFr
 
 
 def collect_centres(centres: DataFrame, id_col: str = "id", vec_col: str = "vec") -> Centres:
-    """Bring the (small, checked) centre table to the driver, sorted by id.
+    """Bring the centres to the driver, sorted by id; K-means holds them all in every process.
 
-    Raises if ids repeat, if vectors are NULL or of different lengths, or
-    if there are more than ``MAX_CENTRES`` centres.
+    Raises if ids repeat or if vectors are NULL or of different lengths.
     """
-    rows = centres.select(id_col, vec_col).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    rows = centres.select(id_col, vec_col).collect()
     out: Centres = sorted((int(r[0]), list(r[1]) if r[1] is not None else None) for r in rows)
     ids = [c for c, _ in out]
     if len(set(ids)) != len(ids):
@@ -163,33 +158,30 @@ def assign_clusters(points: DataFrame, centres: Centres, vec: str = "vec") -> Da
 def round_sums(points: DataFrame, centres: Centres, vec: str = "vec") -> dict[int, tuple]:
     """One assignment pass: per centre ``(n, sum dist2, [sum of each coordinate])``.
 
-    Every Arrow batch is reduced to at most k partial rows on the executor;
-    Spark adds the partial rows per centre, and k rows reach the driver.
+    Every task reduces its points to one row of sums for each centre. Spark
+    adds these up place by place, so the plan doesn't grow with the vectors.
     """
     ids, coords = _centre_arrays(centres)
     k, d = coords.shape
 
     def partial(batches):
+        # For each centre the number of points, their summed squared distance and their coordinates' sums.
+        sums = np.zeros((k, d + 2))
         for pdf in batches:
             x = _stack(pdf[vec], d)
-            if x.shape[0] == 0:
-                continue
             j, d2 = nearest(x, coords)
-            n = np.bincount(j, minlength=k)
-            cost = np.bincount(j, weights=d2, minlength=k)
-            sums = np.stack([np.bincount(j, weights=x[:, i], minlength=k) for i in range(d)],
-                            axis=1)
-            hit = n > 0
-            yield pd.DataFrame({"centre_id": ids[hit], "n": n[hit], "cost": cost[hit],
-                                "sums": list(sums[hit])})
-
-    parts = points.select(vec).mapInPandas(
-        partial, "centre_id bigint, n bigint, cost double, sums array<double>")
-    aggs = [F.sum("n").alias("n"), F.sum("cost").alias("cost")] + [
-        F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(d)]
-    rows = parts.groupBy("centre_id").agg(*aggs).collect()
-    return {int(r["centre_id"]): (int(r["n"]), float(r["cost"]), [float(r[f"s{i}"]) for i in range(d)])
-            for r in rows}
+            for place, weights in enumerate([np.ones(len(x)), d2, *x.T]):
+                sums[:, place] += np.bincount(j, weights=weights, minlength=k)
+        hit = sums[:, 0] > 0
+        yield pd.DataFrame({"centre": np.flatnonzero(hit), "sums": list(sums[hit])})
+
+    parts = points.select(vec).mapInPandas(partial, "centre int, sums array<double>")
+    added = (parts.select("centre", F.posexplode("sums").alias("place", "value"))
+             .groupBy("centre", "place").agg(F.sum("value").alias("value")).toArrow())
+    total = np.zeros((k, d + 2))
+    total[added["centre"].to_numpy(), added["place"].to_numpy()] = added["value"].to_numpy()
+    return {int(ids[c]): (int(total[c, 0]), float(total[c, 1]), total[c, 2:].tolist())
+            for c in np.flatnonzero(total[:, 0])}
 
 
 def update_centroids(centres: Centres, sums: dict[int, tuple]) -> tuple[Centres, dict[int, int], list[float]]:
@@ -231,7 +223,7 @@ def kmeans(points: DataFrame, initial: Centres, max_iter: int = 100, tol: float
     """Lloyd's iterations from ``initial`` until no centre moves more than ``tol``.
 
     ``fixed_rounds`` runs exactly that many rounds. ``start_round`` counts
-    rounds already done (a resumed run); ``on_round(round, centres)`` is
+    rounds already done (a resumed run); ``on_round(result so far)`` is
     called after each round, e.g. to save state; ``stop_after`` ends the
     run after that round number, as an interrupted run would.
     """
@@ -258,7 +250,7 @@ def kmeans(points: DataFrame, initial: Centres, max_iter: int = 100, tol: float
             centres = new
             result.centres, result.rounds = centres, r
             if on_round is not None:
-                on_round(r, centres)
+                on_round(result)
             if fixed_rounds is None and max(shifts) <= tol:
                 break
             if stop_after is not None and r >= stop_after:

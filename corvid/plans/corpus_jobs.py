@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from corvid.functions.format import shortest_double
 from corvid.functions.text import base_name, is_hidden
 from corvid.operators import text as T
 from corvid.operators.relational import positions_in_order
@@ -155,9 +156,8 @@ def frequency_sort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_sorted_frequencies(ordered: DataFrame, path: str) -> None:
-    """``term<TAB>avg`` lines of rows already in order; the average prints as a float."""
-    write_lines(ordered, F.concat(F.col("term"), F.lit("\t"),
-                                  F.col("avg_freq").cast("float").cast("string")), path)
+    """``term<TAB>avg`` lines of rows already in order."""
+    write_lines(ordered, F.concat(F.col("term"), F.lit("\t"), shortest_double(F.col("avg_freq"))), path)
 
 
 def frequency_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +191,8 @@ def corpus_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts = T.term_doc_counts(T.tokenize_whitespace(_read_corpus(spark, tables_dir)))
+    """``doc, term, tf, idf, tfidf``. Counts are stored once, as both sides of the join need them."""
+    counts = materialize(T.term_doc_counts(T.tokenize_whitespace(_read_corpus(spark, tables_dir))), "term_counts")
     return T.tfidf(counts, listing_size(spark, tables_dir))
 
 
@@ -201,12 +202,8 @@ def idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every (doc, term) and write ``doc<TAB>term<TAB>tfidf`` lines.
-
-    The scores are computed once into the checkpoint folder; the text
-    output and the returned rows both read from there.
-    """
-    scores = materialize(tfidf_scores(spark, tables_dir))
+    """Score every (doc, term) and write ``doc<TAB>term<TAB>tfidf`` lines."""
+    scores = tfidf_scores(spark, tables_dir)
     write_tfidf(scores, new_folder(spark, "tfidf"))
     return scores
 

@@ -64,20 +64,34 @@ def merge_into_index(spark: SparkSession, store: str, new_lines: DataFrame) -> i
     postings are recomputed. Stored lines of every other term are copied
     into the new version unchanged, without being parsed or shuffled.
     """
+    return _change_index(spark, store, new_lines, 1)
+
+
+def withdraw_from_index(spark: SparkSession, store: str, old_lines: DataFrame) -> int:
+    """Take corpus lines (``path, line``) out of the stored index; returns the new version.
+
+    It works like a merge with negative counts: a document keeps what other
+    files of its name hold, and terms and postings that fall to 0 go.
+    """
+    return _change_index(spark, store, old_lines, -1)
+
+
+def _change_index(spark: SparkSession, store: str, lines: DataFrame, sign: int) -> int:
     v = current_version(spark, store)
     if v is None:
         raise ValueError(f"no stored index in {store}")
     stored = read_version(spark, store, v, fmt="text").select(
         F.col("value").alias("line"), F.substring_index("value", "\t", 1).alias("term"))
-    tokens = T.tokenize_whitespace_comma(corpus_from_lines(new_lines), keep_empty=True)
-    delta = materialize(T.term_doc_counts(tokens), "index_delta")
+    tokens = T.tokenize_whitespace_comma(corpus_from_lines(lines), keep_empty=True)
+    delta = T.term_doc_counts(tokens).withColumn("tf", F.col("tf") * sign)
+    delta = materialize(delta, "index_delta")
     touched = delta.select("term").distinct()
     kept = join_small(stored, touched, "term", "left_anti", TOUCHED_BROADCAST_ROWS)
     changed = parse_index_lines(
         join_small(stored, touched, "term", "left_semi", TOUCHED_BROADCAST_ROWS))
     old_counts = changed.select("term", F.explode("postings").alias("p")).select(
         "term", F.col("p.doc").alias("doc"), F.col("p.tf").alias("tf"))
-    merged = old_counts.unionByName(delta).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
+    merged = old_counts.unionByName(delta).groupBy("term", "doc").agg(F.sum("tf").alias("tf")).where("tf > 0")
     rebuilt = T.inverted_index(merged)
     lines = kept.select(F.col("line").alias("value")).unionByName(rebuilt.select(
         index_line(F.col("term"), F.col("avg_freq"), F.col("postings")).alias("value")))
@@ -109,6 +123,23 @@ def index_merge_new_files(spark: SparkSession, tables_dir: str,
     return read_stored_index(spark, store)[0]
 
 
+def index_withdraw_files(spark: SparkSession, tables_dir: str,
+                         cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Index all files, then take out those written before ``cutoff`` (UTC).
+
+    The result equals an index built without them. Files that the listing
+    doesn't name stay.
+    """
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    store = new_folder(spark, "index_store")
+    counts = T.term_doc_counts(T.tokenize_whitespace_comma(corpus_from_lines(lines), keep_empty=True))
+    write_index_version(T.inverted_index(counts), store, 1)
+    old = read_table(spark, tables_dir, "corpus_files").where(
+        F.unix_micros("modified_at") < utc_micros(cutoff)).select("path")
+    withdraw_from_index(spark, store, join_small(lines, old, "path", "left_semi", LISTING_BROADCAST_ROWS))
+    return read_stored_index(spark, store)[0]
+
+
 # --- nation balances ------------------------------------------------------------
 
 def merge_balances(spark: SparkSession, store: str, new_lines: DataFrame) -> int:

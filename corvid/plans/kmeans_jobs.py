@@ -126,22 +126,35 @@ def kmeans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.centres_frame(spark, res.centres, res.n_points, res.rounds)
 
 
+def continue_kmeans(spark: SparkSession, points: DataFrame, initial: K.Centres, state: str,
+                    stop_after: int | None = None) -> K.KMeansResult:
+    """Run K-means after the last round saved in the folder ``state``, saving each further one.
+
+    Without a saved round it starts from ``initial``. A saved run that had
+    converged or reached the last round is returned as it is.
+    """
+    def save(result: K.KMeansResult) -> None:
+        rows = K.centres_frame(spark, result.centres, result.n_points)
+        write_version(rows.withColumn("max_shift", F.lit(max(result.shifts))), state, result.rounds)
+
+    done = current_version(spark, state)
+    if done is None:
+        return K.kmeans(points, initial, MAX_ROUNDS, TOLERANCE, on_round=save, stop_after=stop_after)
+    saved = read_version(spark, state, done)
+    centres = K.collect_centres(saved, "centre_id", "centroid")
+    rows = saved.select("centre_id", "n_points", "max_shift").collect()
+    if rows[0]["max_shift"] <= TOLERANCE or done >= min(MAX_ROUNDS, stop_after or MAX_ROUNDS):
+        return K.KMeansResult(centres, {r["centre_id"]: r["n_points"] for r in rows}, done)
+    return K.kmeans(points, centres, MAX_ROUNDS, TOLERANCE, start_round=done, on_round=save, stop_after=stop_after)
+
+
 def kmeans_resume_job(spark: SparkSession, tables_dir: str, stop_round: int = 3) -> DataFrame:
     """Run that saves its centres after every round, is stopped after ``stop_round``,
     and is resumed from the last saved round to convergence."""
     state = new_folder(spark, "kmeans_state")
-
-    def save(r: int, centres: K.Centres) -> None:
-        write_version(K.centres_frame(spark, centres), state, r)
-
     points, centres = _points_and_centres(spark, tables_dir)
-    first = K.kmeans(points, centres, MAX_ROUNDS, TOLERANCE, on_round=save, stop_after=stop_round)
-    if first.trace and first.trace[-1].max_shift <= TOLERANCE:
-        res = first
-    else:
-        done = current_version(spark, state) or 0
-        saved = K.collect_centres(read_version(spark, state, done), "centre_id", "centroid")
-        res = K.kmeans(points, saved, MAX_ROUNDS, TOLERANCE, start_round=done, on_round=save)
+    continue_kmeans(spark, points, centres, state, stop_after=stop_round)
+    res = continue_kmeans(spark, points, centres, state)
     write_centres(spark, res, new_folder(spark, "kmeans"))
     return K.centres_frame(spark, res.centres, res.n_points, res.rounds)
 

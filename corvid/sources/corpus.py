@@ -47,8 +47,9 @@ def read_corpus_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def folder_entry_count(spark: SparkSession, path: str) -> int:
-    """Number of files Spark lists in a folder, empty files included.
-
-    Only file names reach the driver, never their contents.
-    """
-    return len(spark.read.text(path).inputFiles())
+    """Number of files in a folder, empty and hidden ones included."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        files = files.getRawFileSystem()  # the other view of local folders hides checksum files
+    return files.getContentSummary(folder).getFileCount()
