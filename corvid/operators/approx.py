@@ -20,6 +20,10 @@ from corvid.operators.sizing import join_small, materialize
 LG_CONFIG_K = 12
 # Groups recounted exactly are broadcast to the scan below this many keys.
 RECOUNT_BROADCAST_KEYS = 1_000_000
+# Values a frequent-items sketch tracks: with the least, counts are off by
+# about 0.02% of all rows; Spark allows no more than the most.
+LEAST_TRACKED = 10_000
+MOST_TRACKED = 1_000_000
 
 
 def approx_distinct_by(df: DataFrame, keys: list[str], value: str, out: str = "n_est",
@@ -70,23 +74,23 @@ def approx_distinct(df: DataFrame, value: str, exact_below: int = 100,
     return est
 
 
-def approx_top_items(df: DataFrame, value: str, k: int, sample_rows: int = 2_000_000,
-                     candidates: int = 10_000, seed: int = 17) -> DataFrame:
+def approx_top_items(df: DataFrame, value: str, k: int) -> DataFrame:
     """The ``k`` most frequent values with their counts, without counting every value.
 
-    A Bernoulli sample of about ``sample_rows`` rows nominates the
-    ``candidates`` most frequent sampled values; only those are counted
-    exactly over all rows (a broadcast semi-join against the bounded
-    candidate list). Returns ``value, n_est, rank``.
+    A mergeable sketch over all rows nominates candidates; only those are
+    counted exactly. The sketch names only values that stand out from its
+    error. Where fewer than ``k`` do, as with evenly frequent values, every
+    value is counted. Returns ``value, n_est, rank``.
     """
-    total = df.count()
-    fraction = min(1.0, sample_rows / total) if total else 1.0
-    sampled = df.sample(False, fraction, seed) if fraction < 1.0 else df
-    nominated = (sampled.groupBy(value).agg(F.count(F.lit(1)).alias("__s"))
-                 .orderBy(F.col("__s").desc(), F.col(value)).limit(candidates)
-                 .select(F.col(value).alias("__cand")))
-    counted = (df.join(F.broadcast(nominated), df[value] == F.col("__cand"), "left_semi")
-               .groupBy(value).agg(F.count(F.lit(1)).alias("n_est")))
+    df = df.where(F.col(value).isNotNull())
+    tracked = min(MOST_TRACKED, max(LEAST_TRACKED, 10 * k))
+    found = F.call_function("approx_top_k", F.col(value), F.lit(min(2 * k, tracked)), F.lit(tracked))
+    nominated = materialize(df.agg(found.alias("__found")).select(F.explode("__found.item").alias("__cand")),
+                            "top_items")
+    if nominated.count() >= k:
+        df = join_small(df, nominated, lambda rows, few: rows[value] == few["__cand"], "left_semi",
+                        RECOUNT_BROADCAST_KEYS)
+    counted = df.groupBy(value).agg(F.count(F.lit(1)).alias("n_est"))
     top = counted.orderBy(F.col("n_est").desc(), F.col(value)).limit(k)
     # At most k rows: ranked in one task.
     w = Window.orderBy(F.col("n_est").desc(), F.col(value))

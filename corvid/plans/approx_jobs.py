@@ -37,7 +37,7 @@ def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent whitespace words, counting only sampled candidates exactly."""
+    """The k most frequent whitespace words, counting only a sketch's candidates exactly."""
     words = T.tokenize_whitespace(read_corpus(spark, tables_dir)).select(
         F.col("term").alias("word"))
     return approx_top_items(words, "word", k)

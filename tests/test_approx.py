@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import text as T
+from corvid.operators.approx import approx_top_items
 from corvid.plans import approx_jobs as A
 from corvid.plans import corpus_jobs as C
 from corvid.plans import kmeans_jobs as KJ
@@ -63,6 +64,19 @@ def test_top_words(spark, approx_dir):
     assert all(w in returned for w, n in counts.items() if n > kth + 0.002 * total)
 
 
+def test_top_items_beyond_ten_thousand(spark):
+    items = spark.range(15_000).select(F.explode(F.sequence(F.lit(0), F.col("id") % 2)), "id")
+    got = approx_top_items(items, "id", 12_000).collect()
+    assert [r["id"] for r in got] == [*range(1, 15_000, 2), *range(0, 9_000, 2)]
+    assert [r["n_est"] for r in got] == [2] * 7_500 + [1] * 4_500
+
+
+def test_top_items_among_evenly_frequent_values(spark):
+    items = spark.range(200_000).select("id").union(spark.range(5).crossJoin(spark.range(1_000).select()))
+    got = [(r["id"], r["n_est"], r["rank"]) for r in approx_top_items(items, "id", 20).collect()]
+    assert got == [(i, 1_001 if i < 5 else 1, i + 1) for i in range(20)]
+
+
 def test_balance_quantiles(spark, approx_dir):
     tables_dir = approx_dir
     bal = D.customer_balances(read_table(spark, tables_dir, "customer_lines")).toPandas()
