@@ -31,6 +31,8 @@ from corvid.functions.fields import INT_PATTERN, NUMBER_PATTERN
 
 # Largest point-by-centre distance matrix built at once by the kernel.
 KERNEL_CELLS = 4_000_000
+# Points compared with each other for a lower bound on the cost; more give a closer bound.
+BOUND_GROUP = 500
 
 Centres = list[tuple[int, list[float]]]
 
@@ -173,7 +175,8 @@ def round_sums(points: DataFrame, centres: Centres, vec: str = "vec") -> dict[in
             for place, weights in enumerate([np.ones(len(x)), d2, *x.T]):
                 sums[:, place] += np.bincount(j, weights=weights, minlength=k)
         hit = sums[:, 0] > 0
-        yield pd.DataFrame({"centre": np.flatnonzero(hit), "sums": list(sums[hit])})
+        if hit.any():  # an empty column of lists has no type that Arrow could convert
+            yield pd.DataFrame({"centre": np.flatnonzero(hit), "sums": list(sums[hit])})
 
     parts = points.select(vec).mapInPandas(partial, "centre int, sums array<double>")
     added = (parts.select("centre", F.posexplode("sums").alias("place", "value"))
@@ -198,6 +201,55 @@ def update_centroids(centres: Centres, sums: dict[int, tuple]) -> tuple[Centres,
     return new, counts, shifts
 
 
+# --- how low any cost can be ---------------------------------------------------
+
+def least_group_cost(x: np.ndarray, k: int) -> float:
+    """A lower bound on the cost of any ``k`` centres for the rows of ``x``.
+
+    A cluster of m points costs the sum, over its points, of half the mean
+    squared distance to its members. For one point that is at least ``f(m)``,
+    taken over its m nearest points (itself included). Over all points 1/m
+    adds up to the number of clusters, so for every price p the cost is at
+    least the sum of each point's lowest ``f(m) + p/m``, less ``p * k``. The
+    best price is searched for; any other would hold as well.
+    """
+    dist2 = np.zeros((len(x), len(x)))
+    for column in x.T:
+        diff = column[:, None] - column
+        dist2 += diff * diff
+    dist2.sort(axis=1)
+    m = np.arange(1, len(x) + 1)
+    f = dist2.cumsum(axis=1) / (2 * m)
+
+    def bound(price: float) -> float:
+        return float((f + price / m).min(axis=1).sum() - price * k)
+
+    low, high = 0.0, float(f[:, -1].sum())
+    for _ in range(40):
+        third = (high - low) / 3
+        if bound(low + third) < bound(high - third):
+            low += third
+        else:
+            high -= third
+    return max(0.0, bound((low + high) / 2))
+
+
+def least_cost(points: DataFrame, k: int, n: int, vec: str = "vec", seed: int = 17) -> float:
+    """A lower bound on the K-means cost of any ``k`` centres for all ``n`` points.
+
+    The points are dealt into groups of about ``BOUND_GROUP``. Centres for
+    all points can't cost a group less than centres of its own, so the
+    groups' bounds add up, and the work grows in step with the points.
+    """
+    groups = max(1, round(n / BOUND_GROUP))
+    dealt = points.select(F.col(vec).alias("vec"), F.floor(F.rand(seed) * groups).alias("group"))
+
+    def least(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"least": [least_group_cost(np.stack(pdf["vec"].to_numpy()), k)]})
+
+    return dealt.groupBy("group").applyInPandas(least, "least double").agg(F.sum("least")).first()[0] or 0.0
+
+
 # --- the loop -----------------------------------------------------------------
 
 @dataclass

@@ -250,20 +250,24 @@ def approx_kmeans_sampled(spark: SparkSession, tables_dir: str, fraction: float
     """K-means fitted on a Bernoulli sample of the points, then scored on all points.
 
     Rows per centre: the fitted centroid, the number of all points nearest
-    to it, rounds run on the sample, the sample fraction, and ``cost``, the
-    total squared distance of all points to the fitted centres (the same
-    value on every row) for comparison with a full run's final cost.
+    to it, rounds run on the sample, the sample fraction, and, the same on
+    every row, ``cost``, the total squared distance of all points to the
+    fitted centres, and ``cost_bound``: the cost is at most so many times
+    that of a full run, or of any other centres of that number. It is
+    infinite if nothing shows that other centres would cost anything.
     """
     points, centres = _points_and_centres(spark, tables_dir)
     sample = points.sample(withReplacement=False, fraction=fraction, seed=seed)
     res = K.kmeans(sample, centres, MAX_ROUNDS, TOLERANCE)
     sums = K.round_sums(points, res.centres)
-    cost = sum(v[1] for v in sums.values())
-    rows = [(cid, [float(x) for x in v], sums.get(cid, (0,))[0], res.rounds, float(fraction), cost)
+    cost = float(sum(v[1] for v in sums.values()))
+    least = K.least_cost(points, len(centres), sum(v[0] for v in sums.values()))
+    bound = cost / least if least else math.inf if cost else 1.0
+    rows = [(cid, [float(x) for x in v], sums.get(cid, (0,))[0], res.rounds, float(fraction), cost, bound)
             for cid, v in res.centres]
     return spark.createDataFrame(
         rows, "centre_id bigint, centroid array<double>, n_points bigint, rounds int, "
-              "sample_fraction double, cost double")
+              "sample_fraction double, cost double, cost_bound double")
 
 
 def read_centres_folder(spark: SparkSession, path: str) -> K.Centres:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corvid.operators import clustering as K
 from corvid.plans import kmeans_jobs as KJ
@@ -253,3 +256,27 @@ def test_elbow_costs_match_separate_runs(spark, tables_dir):
     final, _, rounds = numpy_kmeans(np.array(two), None, np.array([v for _, v in centres[:2]]))
     cost = ((np.array(two)[:, None] - final) ** 2).sum(axis=2).min(axis=1).sum()
     assert rows[2]["rounds"] == rounds and np.isclose(rows[2]["cost"], cost, rtol=1e-6)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_sampled_cost_is_within_its_bound(spark, data_root, size):
+    tables = os.path.join(data_root, size)
+    row = KJ.approx_kmeans_sampled(spark, tables).first()
+    full = KJ.kmeans_cost_by_round(spark, tables).orderBy(F.col("round").desc()).first()["cost"]
+    assert row["cost"] <= row["cost_bound"] * full
+    assert row["cost_bound"] < 10
+
+
+def test_least_group_cost_is_below_the_best_split():
+    rng = np.random.default_rng(5)
+    for spread in (0.1, 1.0, 10.0):
+        x = rng.normal(size=(9, 2)) + spread * rng.integers(0, 2, size=(9, 1))
+        best = min(sum(((part - part.mean(axis=0)) ** 2).sum() for part in (x[mask], x[~mask]))
+                   for bits in range(1, 2 ** 8)
+                   for mask in [np.array([bits >> i & 1 for i in range(9)], dtype=bool)])
+        assert 0 < K.least_group_cost(x, 2) <= best * (1 + 1e-12)  # the two can be equal but for rounding
+
+
+def test_round_with_tasks_that_have_no_points(spark):
+    points = spark.range(0, 8, 1, 8).where("id = 3").select(F.array(F.lit(1.0), F.lit(2.0)).alias("vec"))
+    assert K.round_sums(points, [(0, [1.0, 0.0])]) == {0: (1, 4.0, [1.0, 2.0])}
