@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -58,16 +59,30 @@ class ByteTokens:
     """
 
     def __init__(self, content: bytes, plain: bool = False):
+        self.content, self.plain = content, plain
+        self.options = {"disallowed_special": ()} if plain else {"allowed_special": "all"}
+
+    @cached_property
+    def tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = plain
-        self.fast = _fast_encoding(content)
-        self.options = {"disallowed_special": ()} if plain else {"allowed_special": "all"}
+        tokenizer = Tokenizer.from_str(self.content.decode())
+        tokenizer.encode_special_tokens = self.plain
+        return tokenizer
+
+    @cached_property
+    def fast(self):
+        return _fast_encoding(self.content)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """Unsigned 32-bit ids of each text; none for a null text."""
-        if self.fast is None:
-            return [np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4") for text in texts]
-        return [self.fast.encode_to_numpy(text or "", **self.options).astype("<u4") for text in texts]
+        return [self._encode(text or "") for text in texts]
+
+    def _encode(self, text: str) -> np.ndarray:
+        if self.fast is not None:
+            try:
+                return self.fast.encode_to_numpy(text, **self.options).astype("<u4")
+            except ValueError:  # it refuses runs of about a million blanks
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")

@@ -7,8 +7,8 @@ shingle, its place there says where the window would have to begin and end,
 and only if that lies within the document are the words compared.
 
 The items' windows go to every task in blocks of a fixed size; one block holds
-all of a usual benchmark suite, and a larger suite makes more passes over a
-partition, without a shuffle.
+all of a usual benchmark suite, and a larger suite makes more passes over the
+documents, without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.llm.words import ALPHANUMERIC, find_words, schema_with, shingle_hashes, text_blocks
+from corvid.operators.sizing import materialize
 
 #: Words of benchmark items in a block: about 100 MB of index.
 BLOCK_WORDS = 1_000_000
@@ -236,6 +237,8 @@ def find_items(docs: DataFrame, text: str, items: DataFrame, item_id: str, item_
     for rows in _item_blocks(items, item_id, item_text, block_words):
         windows = make_windows(rows, window)
         index = WindowIndex(windows, corpus_counts(docs, text, windows))
+        if again:  # stored, so that each block of items is searched in a stage of its own
+            out = materialize(out, "found_items")
         out = out.mapInArrow(_search(index, again, width), schema)
         again = True
     return out.drop("_text")

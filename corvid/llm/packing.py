@@ -166,9 +166,11 @@ def pack(pieces: DataFrame, sequence: int) -> DataFrame:
     """Place pieces: adds ``sequence_id`` and ``offset``, the piece's place in it, gapless from 0.
 
     ``pieces`` has an int column ``length`` from 1 to ``sequence``; columns
-    of the added names are replaced. It is stored first, so each piece keeps
-    its number if an executor is lost. Equal lengths, however many, are
-    numbered by the tasks that wrote them.
+    of the added names are replaced. It is stored first, so that cutting and
+    numbering don't share a stage, where each core would need two Python
+    processes; the numbers are stored as well, so each piece keeps its own if
+    an executor is lost. Equal lengths, however many, are numbered by the
+    tasks that read them.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -185,9 +187,9 @@ def pack(pieces: DataFrame, sequence: int) -> DataFrame:
                 [*batch.columns, pa.array(np.full(len(lengths), task, np.int32)), pa.array(numbers)],
                 names=[*batch.schema.names, "_task", "_number"])
 
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "cut_pieces")
     columns, schema = pieces.columns, schema_with(pieces, "sequence_id bigint, offset bigint")
-    stored = materialize(pieces.mapInArrow(number, schema_with(pieces, "_task int, _number bigint")), "pieces")
+    stored = materialize(pieces.mapInArrow(number, schema_with(pieces, "_task int, _number bigint")), "numbered_pieces")
     counts = stored.groupBy("_task", "length").agg(F.count("*").alias("n"))
     counts = materialize(counts, "piece_counts")
     table = np.zeros(sequence + 1, np.int64)

@@ -80,16 +80,34 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES
         first = last
 
 
-_powers: list[np.ndarray] = []
+def _powers(base: int) -> np.ndarray:
+    """The first ``BLOCK_BYTES`` powers of ``base`` modulo 2^64."""
+    return np.cumprod(np.r_[np.uint64(1), np.full(BLOCK_BYTES - 1, base, np.uint64)])
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2^64, at least ``n`` of each."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, BLOCK_BYTES + 1)
-        _powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
-                      for base in (_BASE, _INVERSE)]
-    return _powers
+_POWERS, _INVERSE_POWERS = _powers(_BASE), _powers(_INVERSE)
+
+
+def _weighted(folded: np.ndarray) -> np.ndarray:
+    """Sums of all bytes before each place, weighted by powers of the base; one block of bytes at a time."""
+    sums, scale = np.zeros(len(folded) + 1, np.uint64), 1
+    for first in range(0, len(folded), BLOCK_BYTES):
+        part = folded[first:first + BLOCK_BYTES].astype(np.uint64) + np.uint64(1)
+        part *= _POWERS[:len(part)]
+        part *= np.uint64(scale)
+        np.cumsum(part, out=sums[first + 1:first + 1 + len(part)])
+        sums[first + 1:first + 1 + len(part)] += sums[first]
+        scale = scale * pow(_BASE, BLOCK_BYTES, 1 << 64) % (1 << 64)
+    return sums
+
+
+def _inverse_powers(places: np.ndarray) -> np.ndarray:
+    block, rest = np.divmod(places, BLOCK_BYTES)
+    if not block.any():
+        return _INVERSE_POWERS[rest]
+    step = pow(_INVERSE, BLOCK_BYTES, 1 << 64)
+    scales = np.cumprod(np.r_[np.uint64(1), np.full(int(block.max()), step, np.uint64)])
+    return _INVERSE_POWERS[rest] * scales[block]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -101,8 +119,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def span_hashes(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of byte spans of the block ``words`` was made from."""
-    _, inverse = _power_tables(len(words.weighted))
-    return mix((words.weighted[ends] - words.weighted[starts]) * inverse[starts])
+    return mix((words.weighted[ends] - words.weighted[starts]) * _inverse_powers(starts))
 
 
 def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
@@ -114,10 +131,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     edges = np.flatnonzero(new)
     filled = kinds[edges[:-1]] != 0
     starts, ends = edges[:-1][filled], edges[1:][filled]
-    powers, _ = _power_tables(len(data) + 1)
-    weighted = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((rule.folded[data].astype(np.uint64) + np.uint64(1)) * powers[:len(data)], out=weighted[1:])
-    words = Words(np.empty(0, np.uint64), np.searchsorted(starts, offsets), starts, ends, weighted)
+    words = Words(np.empty(0, np.uint64), np.searchsorted(starts, offsets), starts, ends, _weighted(rule.folded[data]))
     return words._replace(hashes=span_hashes(words, starts, ends))
 
 

@@ -93,14 +93,14 @@ def test_top_inner_products_equal_brute_force(spark, block_values):
     pick = np.random.default_rng(3)
     rows = [(k, pick.integers(-30, 30, 6).tolist()) for k in range(900)]
     rows += [(1000, rows[0][1]), (1001, rows[0][1]), (1002, None), (1003, [1, None, 2, 3, 4, 5]), (None, rows[1][1]),
-             (1100, [1, 2]), (1101, [3, 4]), (1200, [2 ** 61] * 6), (1300, [])]
+             (0, rows[0][1]), (0, rows[7][1]), (100, rows[100][1]), (1100, [1, 2]), (1101, [3, 4]), (1200, [2 ** 61] * 6), (1300, [])]
     table = spark.createDataFrame(rows, "id bigint, v array<bigint>")
     found = vectors.top_inner_products(table, "id", "v", F.col("id") % 100 == 0, 5, block_values).collect()
     good, want = [(i, v) for i, v in rows if i is not None and v is not None and None not in v], []
-    for q, a in good:
+    for row, (q, a) in enumerate(good):
         if q % 100 == 0:
             scores = sorted((-min(max(sum(x * y for x, y in zip(a, v)), -2 ** 63), 2 ** 63 - 1), i)
-                            for i, v in good if i != q and len(v) == len(a))[:5]
+                            for n, (i, v) in enumerate(good) if n != row and len(v) == len(a))[:5]
             want += [(q, k + 1, i, -x) for k, (x, i) in enumerate(scores)]
     assert sorted(map(tuple, found)) == sorted(want)
     assert vectors.top_inner_products(table.limit(0), "id", "v", F.lit(True), 5).collect() == []
