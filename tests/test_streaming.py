@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from corvid.operators import text as T
 from corvid.plans import corpus_jobs as C
 from corvid.plans import record_jobs as R
@@ -205,3 +208,24 @@ def test_balance_stream_in_pieces_equals_batch(spark, tmp_path):
     exp = {r[0]: r[1] for r in group_sum(customer_balances(all_rows), ["c_nationkey"],
                                          "c_acctbal").collect()}
     assert got == exp == {7: 20.75, 9: 4.0, 3: 0.0}
+
+
+def test_stream_of_a_folder_table_equals_the_file_table(spark, tmp_path, tables_dir):
+    from corvid.plans import stream_jobs
+    from corvid.sources.tables import read_table
+    for name in ("corpus_lines", "corpus_files", "customer_lines", "order_lines", "point_lines", "centre_lines"):
+        read_table(spark, tables_dir, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = lambda df: sorted(map(repr, df.collect()))
+    for job in (stream_jobs.streaming_corpus_ingest, stream_jobs.streaming_word_count, stream_jobs.streaming_inverted_index,
+                stream_jobs.streaming_nation_balance, stream_jobs.streaming_top_orders):
+        found = rows(job(spark, str(tmp_path)))
+        assert found and found == rows(job(spark, tables_dir)), job.__name__
+    assert stream_jobs.streaming_tfidf(spark, str(tmp_path)).count() == C.tfidf_scores(spark, tables_dir).count()
+    scored = stream_jobs.kmeans_new_points_scoring(spark, str(tmp_path))
+    assert scored.count() == read_table(spark, tables_dir, "point_lines").count()
+
+
+def test_stream_of_a_table_without_files_fails(spark, tmp_path):
+    (tmp_path / "corpus_lines.parquet").mkdir()
+    with pytest.raises(AnalysisException):
+        S.stream_table(spark, str(tmp_path), "corpus_lines")
