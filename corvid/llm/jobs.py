@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import chat, decontamination, near_duplicates, packing, quality, sharding, token_counts, toxicity
+from corvid.llm import (chat, decontamination, divergence, filter_audit, near_duplicates, packing, quality, sharding,
+                        token_counts, toxicity, url_filters)
 from corvid.llm import vectors as vector_search
 from corvid.llm.byte_tokens import tokenizer_file
 from corvid.sources.tables import read_table
 
+#: Sites and sections that pages are taken from or not: host, path and verdict.
+PAGE_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+              ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 40 shards of nearly equal size, equal texts together."""
@@ -91,3 +96,24 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str | None = None) ->
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     formatted = chat.format_turns(turns, "conv_id", "turn", "role", "text", tokenizer)
     return chat.summarize_turns(chat.read_turns(formatted, tokenizer)).withColumnRenamed("conversation", "conv_id")
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each source of documents, at each step of all 120 orders."""
+    docs = filter_audit.split_words(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), "text")
+    failures = filter_audit.count_failures(
+        docs, "doc_id", "text", "source", filter_audit.text_faults(docs, "text"), "E", read_table(spark, tables_dir, "labels"),
+        {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+    return filter_audit.play_orders(failures, "ABCDE", ["good", "toxic"]).withColumnsRenamed(
+        {"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its site and section."""
+    rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
+    return url_filters.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), "url", rules).drop("url")
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms that set each apart."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"), "text", "lang", "source")
