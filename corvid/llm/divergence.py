@@ -90,7 +90,7 @@ def _name(column: str) -> Column:
 
 
 def _frequency(n: str, total: str, terms: str) -> Column:
-    return F.expr(f"1 + ({WHOLE} * ({n} + 1)) div ({total} + {terms})")
+    return F.expr(f"1 + (CAST({WHOLE} AS DECIMAL(10, 0)) * CAST({n} + 1 AS DECIMAL(19, 0))) div ({total} + {terms})")
 
 
 def _surprise(p: str, q: str) -> Column:
@@ -185,12 +185,21 @@ def _differences(terms: DataFrame, groups: DataFrame, slice_sources: int) -> Dat
     return found.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
+def _share(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``WHOLE * counts // sizes``, exact for sizes up to 9e15: three more digits at a time."""
+    share, rest = np.divmod(counts, sizes)
+    for _ in range(3):
+        digits, rest = np.divmod(rest * 1000, sizes)
+        share = share * 1000 + digits
+    return share
+
+
 def _compare_block(uses: list[list[dict]], own: dict, own_rows: slice) -> np.ndarray:
     """Summed surprise of the sources ``own_rows`` at every source, over some terms."""
     counts = np.zeros((len(own["names"]), len(uses)), np.int64)
     for k, sources in enumerate(uses):
         for use in sources:
             counts[own["place"][use["source"]], k] = use["n"]
-    frequencies = 1 + WHOLE * (counts + 1) // own["sizes"]
+    frequencies = 1 + _share(counts + 1, own["sizes"])
     each = [((p - frequencies) ** 2 // frequencies).sum(axis=1) for p in frequencies[own_rows]]
     return np.array(each, np.int64).reshape(-1, len(frequencies))

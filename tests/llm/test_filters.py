@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from corvid.llm import divergence, jobs, url_filters
 from corvid.sources.tables import read_table
@@ -94,6 +95,14 @@ def test_source_audit_equals_brute_force(spark, monkeypatch, chunk, slice_source
     assert divergence.audit_sources(table.limit(0), "text", "lang", "source").collect() == []
 
 
+def test_frequencies_of_very_large_counts_are_exact(spark):
+    counts, total = [1, 7, 10 ** 12 + 3, 9 * 10 ** 14], 9 * 10 ** 15 - 1
+    exact = [10 ** 9 * n // total for n in counts]
+    assert divergence._share(np.array(counts), np.array([total])).tolist() == exact
+    rows = spark.createDataFrame([(n - 1, total - 5, 5) for n in counts], "n bigint, total bigint, terms bigint")
+    assert [r[0] - 1 for r in rows.select(divergence._frequency("n", "total", "terms")).collect()] == exact
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_sources_are_compared(spark, data_root, folder):
     folder = os.path.join(data_root, folder)
