@@ -87,8 +87,12 @@ def sample_examples(docs: DataFrame, doc_id: str, text: str, labels: DataFrame,
     fields[1] = "_features array<int>"
     table = joined.mapInArrow(describe, ", ".join(fields)).toArrow().sort_by("_id")
     lists = table.column("_features").combine_chunks()
+    table = table.drop(["_id", "_features"])
     starts = np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))].astype(np.int64)
-    return Examples(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32), starts), table.drop(["_id", "_features"])
+    features = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+    del lists
+    pa.default_memory_pool().release_unused()  # the unsorted copies
+    return Examples(features, starts), table
 
 
 class LinearModel(NamedTuple):
@@ -101,9 +105,9 @@ class LinearModel(NamedTuple):
     shift: float
 
     def margins(self, examples: Examples, extra: np.ndarray | None = None) -> np.ndarray:
-        sums = np.r_[0, np.cumsum(self.weights[examples.features])]
-        sizes = np.sqrt(np.maximum(np.diff(examples.starts), 1))
-        out = (sums[examples.starts[1:]] - sums[examples.starts[:-1]]) / sizes + self.bias
+        sizes = np.diff(examples.starts)
+        sums = np.array([self.weights[examples.row(k)].sum() for k in range(len(sizes))])
+        out = sums / np.sqrt(np.maximum(sizes, 1)) + self.bias
         return out if extra is None or not len(self.extra) else out + extra @ self.extra
 
     def probabilities(self, examples: Examples, extra: np.ndarray | None = None) -> np.ndarray:
@@ -113,8 +117,9 @@ class LinearModel(NamedTuple):
 
 def class_ratios(examples: Examples, positive: np.ndarray) -> np.ndarray:
     """Per feature, the logarithm of how much likelier it is in class 1 than in class 0."""
-    of_row = np.repeat(positive, np.diff(examples.starts))
-    counts = [1 + np.bincount(examples.features[of_row == k], minlength=1 << FEATURE_BITS) for k in (False, True)]
+    counts = np.ones((2, 1 << FEATURE_BITS), np.int64)
+    for k, own in enumerate(positive.astype(int).tolist()):
+        counts[own, examples.row(k)] += 1  # a text has each of its features once
     return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
 
@@ -129,12 +134,15 @@ def fit_hinge(examples: Examples, positive: np.ndarray, scale: np.ndarray | None
     extra = np.zeros((len(positive), 0)) if extra is None else extra
     weights, more, bias = np.zeros(1 << FEATURE_BITS), np.zeros(extra.shape[1]), 0.0
     signs, duals, random = np.where(positive, 1.0, -1.0), np.zeros(len(positive)), np.random.default_rng(0)
-    rows = [examples.row(k) for k in range(len(positive))]
-    values = [scale[row] / max(len(row), 1) ** 0.5 for row in rows]
-    norms = np.array([v @ v for v in values]) + (extra ** 2).sum(axis=1) + 1
+
+    def values(row: np.ndarray) -> np.ndarray:  # made when needed: for all texts they take twice the features' memory
+        return scale[row] / max(len(row), 1) ** 0.5
+
+    norms = np.array([(v := values(examples.row(k))) @ v for k in range(len(positive))]) + (extra ** 2).sum(axis=1) + 1
     for _ in range(passes):
-        for k in random.permutation(len(rows)).tolist():
-            row, value, sign = rows[k], values[k], signs[k]
+        for k in random.permutation(len(positive)).tolist():
+            row, sign = examples.row(k), signs[k]
+            value = values(row)
             slack = sign * (weights[row] @ value + extra[k] @ more + bias) - 1
             dual = min(max(duals[k] - slack / norms[k], 0.0), cost)
             if step := (dual - duals[k]) * sign:
