@@ -229,3 +229,22 @@ def test_stream_of_a_table_without_files_fails(spark, tmp_path):
     (tmp_path / "corpus_lines.parquet").mkdir()
     with pytest.raises(AnalysisException):
         S.stream_table(spark, str(tmp_path), "corpus_lines")
+
+
+def test_index_is_compacted_while_lines_arrive(spark, tmp_path):
+    landing, base = str(tmp_path / "corpus_lines.parquet"), str(tmp_path / "state")
+    tables = f"{base}/counts", f"{base}/index"
+    arrived = []
+    for part in PARTS:
+        arrived += part
+        lines(spark, part).repartition(2).write.mode("append").parquet(landing)
+        stream = S.stream_table(spark, str(tmp_path), "corpus_lines", max_files_per_trigger=1)
+        version = S.run_compacted_index(stream, *tables, f"{base}/checkpoint", pause=0.2)
+        # The last snapshot covers all changes, and another compaction adds none.
+        assert version == current_version(spark, tables[1]) == current_version(spark, f"{tables[1]}/{SNAPSHOTS}")
+        assert compact(spark, tables[1], *S.INDEX_ROWS) == version
+        tokens = T.tokenize_whitespace_comma(corpus_from_lines(lines(spark, arrived)), keep_empty=True)
+        expected = T.inverted_index(T.term_doc_counts(tokens))
+        S.require_equal_index(S.stored_index(spark, tables[1]), expected)
+    with pytest.raises(RuntimeError, match="red"):
+        S.require_equal_index(S.stored_index(spark, tables[1]), expected.where("term <> 'red'"))
