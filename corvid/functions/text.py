@@ -48,3 +48,8 @@ def whitespace_split(text: Column) -> Column:
 def index_split(text: Column) -> Column:
     """Split on runs of whitespace and commas; may hold empty strings at the ends."""
     return F.split(text, INDEX_SPLIT)
+
+
+def index_terms(text: Column) -> Column:
+    """The index terms of a text in order, without empty strings; NULL for NULL."""
+    return F.filter(index_split(text), lambda term: term != "")

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from corvid.functions.format import shortest_double
 from corvid.functions.text import base_name, is_hidden
 from corvid.operators import text as T
+from corvid.operators.associations import associated_words
 from corvid.operators.relational import positions_in_order
 from corvid.operators.sizing import join_small, materialize, spread
 from corvid.session import new_folder
@@ -247,6 +248,11 @@ def common_terms_by_df(spark: SparkSession, tables_dir: str, share: float = 0.5)
                       T.idf_value(F.col("df"), n).alias("idf"))
 
 
+def word_associations(spark: SparkSession, tables_dir: str, min_lines: int = 10) -> DataFrame:
+    """Word pairs that share a corpus line significantly more often than independent words would."""
+    return associated_words(_read_corpus(spark, tables_dir), "text", min_lines)
+
+
 # --- the shared documents table ---------------------------------------------
 
 def tfidf_documents_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
