@@ -192,10 +192,11 @@ def similar_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = 5, pe
     shared = materialize(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = materialize(keys.join(shared, "key"), "members")
 
-    sets = materialize(_sets_of(source.join(members.select("id").distinct(), "id", "left_semi"), shingle, kind), "sets")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Pairs ``a, b`` that are linked by their full sets."""
+        """Pairs ``a, b`` that are linked by their full sets, which are made for documents in pairs only."""
+        pairs = materialize(pairs, "pairs")
+        paired = materialize(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "paired")
+        sets = materialize(_sets_of(source.join(paired, "id", "left_semi"), shingle, kind), "sets")
         common = F.size(F.array_intersect("set_of_a", "set_of_b"))
         union = F.size("set_of_a") + F.size("set_of_b") - common
         return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a")), "a")
@@ -230,7 +231,7 @@ def similar_groups(docs: DataFrame, doc_id: str, text: str, shingle: int = 5, pe
     left = left.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
     rest = left.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high").mapInArrow(
         lambda batches: _pair_members(batches, least), f"a {kind}, b {kind}")
-    rest = confirmed(materialize(rest, "pairs"))
+    rest = confirmed(rest)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
     grouped = materialize(nodes.select("set_a", "set_b", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
