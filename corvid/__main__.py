@@ -20,10 +20,11 @@ from corvid.plans import (
     incremental,
     kmeans_jobs,
     record_jobs,
+    search_jobs,
     stream_jobs,
 )
 
-MODULES = [corpus_jobs, record_jobs, kmeans_jobs, incremental, stream_jobs, approx_jobs]
+MODULES = [corpus_jobs, record_jobs, kmeans_jobs, incremental, stream_jobs, approx_jobs, search_jobs]
 
 
 def find_job(name: str):

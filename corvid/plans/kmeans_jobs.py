@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from corvid.functions.fields import INT_PATTERN
 from corvid.operators import clustering as K
+from corvid.operators.seeding import choose_centres
 from corvid.operators.sizing import materialize
 from corvid.session import new_folder
 from corvid.sinks.store import current_version, read_version, write_version
@@ -192,6 +193,22 @@ def kmeans_elbow_over_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, cost double, rounds int")
 
 
+def kmeans_own_centres(spark: SparkSession, tables_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
+    """K-means from ``k`` centres chosen among the points: ``centre_id, centroid, n_points, cost``.
+
+    ``n_points`` and ``cost``, the sum of squared distances, are those of the
+    points nearest to the final centre. Without points there are no rows.
+    """
+    points = materialize(K.parse_vectors(read_table(spark, tables_dir, "point_lines"), None), "points")
+    first, rows = points.first(), []
+    if first is not None:
+        points = K.check_dimension(points, len(first["vec"]))
+        res = K.kmeans(points, choose_centres(points, k, seed), MAX_ROUNDS, TOLERANCE)
+        sums = K.round_sums(points, res.centres)
+        rows = [(cid, [float(x) for x in v], *sums.get(cid, (0, 0.0))[:2]) for cid, v in res.centres]
+    return spark.createDataFrame(rows, "centre_id bigint, centroid array<double>, n_points bigint, cost double")
+
+
 def kmeans_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per final centre: size, mean and largest distance of its points, nearest other centre."""
     assigned, res = final_assignments(spark, tables_dir)
