@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from corvid.operators.associations import associated_words
+import numpy as np
+import pyarrow as pa
+
+from corvid.operators.associations import _pair_counter, _send_to_blocks, associated_words
 from corvid.operators.phrases import find_phrases, phrases_in, positional_index
 
 # Document 3 occurs twice, with texts that only together would hold "c d".
@@ -25,3 +28,16 @@ def test_word_pairs_count_repeated_lines(spark):
     found = associated_words(lines, "text").collect()
     assert [tuple(r)[:5] for r in found] == [("pepper", "salt", 12, 12, 12)]
     assert associated_words(lines.limit(0), "text").collect() == []
+
+
+def test_a_long_line_sends_its_words_and_not_its_pairs():
+    words = np.arange(3000)
+    lines = pa.RecordBatch.from_arrays([pa.array([2, 1]), pa.array([words, [7]])], names=["copies", "words"])
+    met = pa.Table.from_batches(_send_to_blocks(iter([lines]), 6)).to_pylist()
+    assert sum(len(m["place_a"]) + len(m["place_b"]) for m in met) == 7 * len(words) + 2
+    count = _pair_counter(6, 500, 2)
+    found = [b for m in met for b in count((pa.scalar(m["low"]), pa.scalar(m["high"])), iter(
+        [pa.RecordBatch.from_pylist([m])]))]
+    pairs = {(min(a, b), max(a, b)) for t in found for a, b in zip(*(t.column(c).to_pylist() for c in (0, 1)))}
+    assert len(pairs) == sum(t.num_rows for t in found) == 3000 * 2999 // 2
+    assert {n for t in found for n in t.column(2).to_pylist()} == {2}
