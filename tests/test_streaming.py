@@ -248,3 +248,20 @@ def test_index_is_compacted_while_lines_arrive(spark, tmp_path):
         S.require_equal_index(S.stored_index(spark, tables[1]), expected)
     with pytest.raises(RuntimeError, match="red"):
         S.require_equal_index(S.stored_index(spark, tables[1]), expected.where("term <> 'red'"))
+
+
+def test_index_stream_logs_its_counts_and_holds_none_in_memory(spark, tmp_path):
+    landing = _landing_with(spark, tmp_path, "corpus_lines", PARTS)
+    land(spark, landing, "corpus_lines", 1, PARTS[2])
+    tables = f"{tmp_path}/counts", f"{tmp_path}/index"
+    S.run_inverted_index(S.stream_table(spark, landing, "corpus_lines", 1), *tables, f"{tmp_path}/ck")
+    assert not (tmp_path / "ck/state").exists()
+
+    def tf_of_red():
+        counts = read_latest_by_key(spark, tables[0], *S.ADDED_TERM_DOC_COUNTS)
+        return {r["doc"]: r["tf"] for r in counts.where("term = 'red'").collect()}
+
+    # Two batches hold lines of a.txt. A snapshot has their sum.
+    assert tf_of_red() == {"a.txt": 4, "c.txt": 1}
+    compact(spark, tables[0], *S.ADDED_TERM_DOC_COUNTS)
+    assert tf_of_red() == {"a.txt": 4, "c.txt": 1}
