@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,17 +16,37 @@ from corvid.operators.sizing import join_small
 
 #: Distinct words and phrases to find are broadcast up to this many rows.
 PHRASE_ROWS = 2_000_000
+#: Texts whose words are sorted at once.
+BLOCK_TEXTS = 256
 
 
 def positional_index(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``term, doc, row, positions``: the places, from 1, of each term in each document.
 
     ``row`` keeps the texts of a repeated ``doc`` apart. NULL texts have no terms.
+    A text's places are gathered where it is read, so no words are shuffled.
     """
-    rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    tokens = rows.select("doc", "row", F.posexplode_outer(index_terms(F.col("text"))).alias("place", "term"))
-    return tokens.where("term IS NOT NULL").groupBy("term", "doc", "row").agg(
-        F.sort_array(F.collect_list(F.col("place").cast("bigint") + 1)).alias("positions"))
+    rows = docs.select(F.col(doc_id).alias("doc"), F.monotonically_increasing_id().alias("row"),
+                       index_terms(F.col(text)).alias("terms")).where("terms IS NOT NULL")
+    return rows.mapInArrow(_gather_places, f"term string, doc {rows.schema['doc'].dataType.simpleString()}, "
+                                           "row bigint, positions array<bigint>")
+
+
+def _gather_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK_TEXTS):
+            doc, row, terms = batch.slice(start, BLOCK_TEXTS).columns
+            text = pc.list_parent_indices(terms).to_numpy()
+            place = np.arange(len(text)) - np.searchsorted(text, text) + 1
+            words = terms.flatten().dictionary_encode()
+            word = words.indices.to_numpy()
+            order = np.lexsort((place, word, text))
+            text, word, place = text[order], word[order], place[order]
+            first = np.flatnonzero(np.r_[True, (text[1:] != text[:-1]) | (word[1:] != word[:-1])][:len(text)])
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(text)], pa.int32()), pa.array(place, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [words.dictionary.take(pa.array(word[first])), doc.take(pa.array(text[first])),
+                 row.take(pa.array(text[first])), lists], names=["term", "doc", "row", "positions"])
 
 
 def phrases_in(texts: DataFrame, text: str, n: int) -> DataFrame:
@@ -41,7 +66,8 @@ def find_phrases(index: DataFrame, phrases: DataFrame, n: int) -> DataFrame:
     grows with the places read and not with phrases times documents.
     """
     words = phrases.select(F.explode(F.split("phrase", " ")).alias("term")).distinct()
-    places = join_small(index, words, "term", "left_semi", PHRASE_ROWS).select(
+    # A word's places in a document travel together.
+    places = join_small(index, words, "term", "left_semi", PHRASE_ROWS).repartition("row").select(
         "doc", "row", "term", F.explode("positions").alias("position"))
     order = Window.partitionBy("row").orderBy("position")
     runs = places.select(

@@ -23,6 +23,14 @@ def test_phrases_overlap_and_stay_within_a_text(spark):
     assert find_phrases(index, phrases_in(asked.limit(0), "text", 2), 2).collect() == []
 
 
+def test_places_are_gathered_without_a_shuffle(spark):
+    index = positional_index(spark.createDataFrame(DOCS, "id int, text string"), "id", "text")
+    found = sorted((r.term, r.doc, r.positions) for r in index.collect())
+    assert found == [("a", 1, [1, 3, 5]), ("a", 4, [1]), ("b", 1, [2, 4]), ("b", 4, [2]), ("c", 3, [2]), ("d", 3, [1]),
+                     ("x", 3, [1]), ("x", 3, [2])]
+    assert "Exchange" not in index._jdf.queryExecution().executedPlan().toString()
+
+
 def test_word_pairs_count_repeated_lines(spark):
     lines = spark.createDataFrame([("salt pepper salt",)] * 12 + [("other",)] * 30 + [("",), (None,)], "text string")
     found = associated_words(lines, "text").collect()
