@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from corvid.llm import decontamination, near_duplicates, packing, quality, toxicity
 from corvid.llm.byte_tokens import tokenizer_file
-from corvid.operators.sizing import materialize
+from corvid.operators.sizing import join_small, materialize
 from corvid.sources.tables import read_table
 
+#: Up to this many ids are sent to the documents; more would make the join shuffle all texts.
+BROADCAST_IDS = 2_000_000
+
 
 def _keep(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
     """The documents that ``judge`` returns, given them with numbered columns, which nothing it adds can clash with."""
@@ -58,11 +61,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
         doc_id = names["doc_id"]
         copies = groups.where("id <> component_id").select(F.col("id").alias(doc_id)).distinct()
         repeated = groups.where("id IS NOT NULL").groupBy(F.col("id").alias(doc_id)).count().where("count > 1").drop("count")
-        kept = rows.join(copies, doc_id, "left_anti")
+        kept = join_small(rows, copies, doc_id, "left_anti", BROADCAST_IDS)
         if repeated.isEmpty():
             return kept
-        return kept.join(repeated, doc_id, "left_anti").union(
-            kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(*kept.columns))
+        return join_small(kept, repeated, doc_id, "left_anti", BROADCAST_IDS).union(
+            join_small(kept, repeated, doc_id, "left_semi", BROADCAST_IDS).dropDuplicates([doc_id]).select(*kept.columns))
 
     return _keep(docs, judge)
 
