@@ -21,7 +21,7 @@ from corvid.sinks.store import current_version, read_version, write_version
 from corvid.sinks.text import index_line
 from corvid.sources.corpus import corpus_from_lines
 from corvid.sources.delimited import customer_balances
-from corvid.sources.index_store import parse_index_lines
+from corvid.sources.index_store import parse_index_lines, posting_rows
 from corvid.sources.tables import read_table
 
 
@@ -89,9 +89,7 @@ def _change_index(spark: SparkSession, store: str, lines: DataFrame, sign: int)
     kept = join_small(stored, touched, "term", "left_anti", TOUCHED_BROADCAST_ROWS)
     changed = parse_index_lines(
         join_small(stored, touched, "term", "left_semi", TOUCHED_BROADCAST_ROWS))
-    old_counts = changed.select("term", F.explode("postings").alias("p")).select(
-        "term", F.col("p.doc").alias("doc"), F.col("p.tf").alias("tf"))
-    merged = old_counts.unionByName(delta).groupBy("term", "doc").agg(F.sum("tf").alias("tf")).where("tf > 0")
+    merged = posting_rows(changed).unionByName(delta).groupBy("term", "doc").agg(F.sum("tf").alias("tf")).where("tf > 0")
     rebuilt = T.inverted_index(merged)
     lines = kept.select(F.col("line").alias("value")).unionByName(rebuilt.select(
         index_line(F.col("term"), F.col("avg_freq"), F.col("postings")).alias("value")))

@@ -14,7 +14,7 @@ from corvid.plans import corpus_jobs as C
 from corvid.session import new_folder
 from corvid.sinks.text import index_line, write_index
 from corvid.sources.corpus import corpus_from_lines, read_corpus_folder
-from corvid.sources.index_store import parse_index_lines, read_index
+from corvid.sources.index_store import parse_index_lines, posting_rows, read_index
 from tests.conftest import lines, write_tables
 
 # Three small documents with a trailing comma, an empty line, a leading
@@ -135,6 +135,14 @@ def test_stored_index_round_trip(spark, tmp_path):
                     for r in idx.collect()}
 
 
+def test_postings_are_parsed_once(spark, tmp_path):
+    (tmp_path / "index").write_text("x\t1.50,a:1;b:c:2;\nnone\t0.00,\n")
+    rows = posting_rows(read_index(spark, str(tmp_path / "index")))
+    assert sorted(map(tuple, rows.collect())) == [("x", "a", 1), ("x", "b:c", 2)]
+    # One pass for the documents and one for their counts.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 2
+
+
 def test_stored_index_rejects_bad_lines(spark):
     bad = spark.createDataFrame([("no tab here",)], "line string")
     try:
